@@ -18,9 +18,15 @@ JOB_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfflow") -> SparkSession:
-    """A session for local runs and tests; on a cluster the launcher supplies the master."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfflow", driver_memory: str = "12g"
+) -> SparkSession:
+    """A session for local runs and tests; on a cluster the launcher supplies the master.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    that matters.
+    """
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for k, v in JOB_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
