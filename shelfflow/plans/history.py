@@ -130,34 +130,52 @@ def next_complete_poll(probe_times: DataFrame, poll_runs: DataFrame) -> DataFram
     probes = probe_times.select(F.col("t").alias("_t")).distinct().select(
         "_t", F.lit(1).alias("_side"), F.lit(None).cast("timestamp").alias("_start")
     )
-    # Polls sort before probes at the same instant, so "after" is strict.
-    w = Window.orderBy("_t", "_side").rowsBetween(1, Window.unboundedFollowing)
+    # Newest first, probes before polls at the same instant: the rows above a
+    # probe are exactly the polls that started strictly later, and the last
+    # of them is the earliest.  A running frame keeps the window linear.
+    w = Window.orderBy(F.desc("_t"), F.desc("_side")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         polls.unionByName(probes)
-        .withColumn("_next", F.first("_start", ignorenulls=True).over(w))
+        .withColumn("_next", F.last("_start", ignorenulls=True).over(w))
         .where(F.col("_side") == 1)
         .select(F.col("_t").alias("t"), F.col("_next").alias("next_start"))
     )
 
 
+def sighting_times(landing: Landing) -> DataFrame:
+    """``hold_id, polled_gmt`` of every ready sighting that capture keeps.
+
+    Capture keeps a ready row only when its record and patron have headers,
+    so those are two semi-joins on the header ids; nothing else of the
+    capture (fingerprints, item states) is needed to know when a hold was seen.
+    """
+    ids = landing.record_metadata.select(F.col("id"))
+    ready = landing.hold_snapshots.where(F.col("status").isin("i", "j", "b"))
+    return (
+        ready.join(ids.withColumnRenamed("id", "record_id"), "record_id", "left_semi")
+        .join(ids.withColumnRenamed("id", "patron_record_id"), "patron_record_id", "left_semi")
+        .select(F.col("id").alias("hold_id"), "polled_gmt")
+    )
+
+
 def deletions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``hold_id, is_deleted, deleted_epoch`` for every hold of the captured history."""
+    """``hold_id, is_deleted, deleted_epoch`` for every hold of the captured history.
+
+    The captured history's holds are the stored history's holds plus every
+    hold with a kept sighting.
+    """
     t = Landing(spark, data_dir)
-    holds = history_after_capture(spark, data_dir).select("hold_id").distinct()
-    sightings = landed_ready_rows(spark, data_dir, extra_columns=("polled_gmt",))
-    last_seen = sightings.groupBy("hold_id").agg(F.max("polled_gmt").alias("t"))
+    last_seen = sighting_times(t).groupBy("hold_id").agg(F.max("polled_gmt").alias("t"))
+    stored = t.hold_history.select("hold_id").where(F.col("hold_id").isNotNull()).distinct()
+    holds = stored.join(last_seen, "hold_id", "full")
     # One row per distinct last-sighting time, and those are poll times: bounded by the poll log.
     departures = F.broadcast(next_complete_poll(last_seen, t.poll_runs))
     first_complete = (
         t.poll_runs.where(F.col("status") == "complete").select(F.min("started_gmt")).scalar()
     )
-    judged = (
-        holds.join(last_seen, "hold_id", "left")
-        .join(departures, "t", "left")
-        .withColumn(
-            "deleted_epoch",
-            F.when(F.col("t").isNull(), epoch_seconds(first_complete)).otherwise(epoch_seconds("next_start")),
-        )
+    judged = holds.join(departures, "t", "left").withColumn(
+        "deleted_epoch",
+        F.when(F.col("t").isNull(), epoch_seconds(first_complete)).otherwise(epoch_seconds("next_start")),
     )
     return judged.select(
         "hold_id",

@@ -13,9 +13,28 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables that grow with the data; the others are small lookups.
+GROWING_TABLES = ("hold_snapshots", "hold_history", "item_states", "record_metadata")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A landing written as one large file with one row group scans as a single
+    task, and everything up to the first shuffle (fingerprinting, broadcast
+    joins) would run there.  A landing of many files already scans in
+    parallel and is returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table by name, binding columns to its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name == "hold_snapshots" else df
 
 
 class Landing:
