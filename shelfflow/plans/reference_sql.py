@@ -558,3 +558,71 @@ reasons AS (
     UNION ALL SELECT poll_id, id, 'repeat', copies - 1 FROM f WHERE copies > 1
 )
 SELECT poll_id, id AS hold_id, reason, CAST(sum(n) AS BIGINT) AS n_rows FROM reasons GROUP BY 1, 2, 3"""
+
+HOLD_STATUS_TRANSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT ON (id, poll_id) id, poll_id, polled_gmt, status FROM hold_snapshots),
+o AS (
+    SELECT polled_gmt, status,
+           lag(status) OVER (PARTITION BY id ORDER BY polled_gmt, poll_id) AS prev,
+           row_number() OVER (PARTITION BY id ORDER BY polled_gmt, poll_id) AS rn
+    FROM r
+)
+SELECT CAST(isoyear(CAST(timezone('UTC', polled_gmt) AS DATE)) AS INTEGER) AS iso_year,
+       CAST(week(CAST(timezone('UTC', polled_gmt) AS DATE)) AS INTEGER) AS iso_week,
+       prev AS from_status, status AS to_status, count(*) AS transitions
+FROM o WHERE rn > 1 AND prev IS DISTINCT FROM status GROUP BY 1, 2, 3, 4"""
+
+_CHANGE_FIELDS = [
+    "placed_epoch", "patron_record_id", "record_id", "is_frozen", "delay_days", "expires_epoch", "status",
+    "is_ir", "pickup_location_code", "is_ill", "note", "ir_pickup_location_code", "ir_print_name",
+    "is_ir_converted_request", "patron_records_display_order", "records_display_order",
+]
+
+HOLD_CHANGE_LOG_SQL = f"""WITH {CAPTURED_HISTORY_CTE},
+o AS (
+    SELECT *,
+        {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in _CHANGE_FIELDS)},
+        row_number() OVER w AS rn
+    FROM captured
+    WINDOW w AS (PARTITION BY hold_id ORDER BY modified_epoch, hash_row)
+)
+SELECT hold_id, hash_row, modified_epoch,
+       list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM prev_{c} THEN '{c}' END" for c in _CHANGE_FIELDS)}],
+                   lambda x: x IS NOT NULL) AS changed
+FROM o WHERE rn > 1"""
+
+ITEM_DELIVERY_PATHS_SQL = f"""WITH {LATEST_CTE}
+SELECT record_id,
+       list({{'modified_epoch': modified_epoch, 'hold_id': hold_id, 's_location_code': s_location_code,
+              'pickup_location_code': pickup_location_code}}
+            ORDER BY modified_epoch NULLS FIRST, hold_id NULLS FIRST, s_location_code NULLS FIRST,
+                     pickup_location_code NULLS FIRST) AS legs
+FROM latest WHERE record_type_code = 'i' GROUP BY record_id"""
+
+FLOW_MATRIX_SQL = f"""WITH {LATEST_CTE},
+flows AS (
+    SELECT s_location_code, pickup_location_code, count(pickup_location_code) AS counted
+    FROM latest GROUP BY 1, 2
+)
+SELECT s_location_code, map_from_entries(list((pickup_location_code, counted))) AS by_pickup,
+       CAST(sum(counted) AS BIGINT) AS total
+FROM flows WHERE pickup_location_code IS NOT NULL GROUP BY s_location_code"""
+
+SHELF_EPISODES_SQL = """
+WITH s AS (
+    SELECT DISTINCT id AS hold_id, poll_id, polled_gmt AS t FROM hold_snapshots WHERE status IN ('i', 'j', 'b')
+),
+o AS (
+    SELECT *, lag(t) OVER (PARTITION BY hold_id ORDER BY t, poll_id) AS prev_t FROM s
+),
+b AS (
+    SELECT *, CASE WHEN prev_t IS NULL THEN 1
+                   WHEN EXISTS (SELECT 1 FROM poll_runs p WHERE p.status = 'complete'
+                                  AND p.started_gmt > o.prev_t AND p.started_gmt < o.t) THEN 1
+                   ELSE 0 END AS brk
+    FROM o
+),
+e AS (SELECT *, sum(brk) OVER (PARTITION BY hold_id ORDER BY t, poll_id) AS episode FROM b)
+SELECT hold_id, CAST(episode AS BIGINT) AS episode, arg_min(poll_id, (t, poll_id)) AS first_poll_id,
+       arg_max(poll_id, (t, poll_id)) AS last_poll_id, count(DISTINCT poll_id) AS polls
+FROM e GROUP BY hold_id, episode"""

@@ -56,23 +56,15 @@ CASES = {
     "poll_completeness_audit": (polls.poll_completeness_audit, ref.POLL_COMPLETENESS_AUDIT_SQL),
     "late_landings": (polls.late_landings, ref.LATE_LANDINGS_SQL),
     "refresh_locations": (locations.refresh_locations, ref.REFRESH_LOCATIONS_SQL),
+    "hold_status_transitions": (shelf.hold_status_transitions, ref.HOLD_STATUS_TRANSITIONS_SQL),
+    "hold_change_log": (history.hold_change_log, ref.HOLD_CHANGE_LOG_SQL),
+    "item_delivery_paths": (history.item_delivery_paths, ref.ITEM_DELIVERY_PATHS_SQL),
+    "flow_matrix": (reports.flow_matrix, ref.FLOW_MATRIX_SQL),
+    "shelf_episodes": (shelf.shelf_episodes, ref.SHELF_EPISODES_SQL),
 }
 
-# The odd tables (nulls, repeated rows and keys) run through the core of the pipeline.
-ODD_CASES = [
-    "ready_snapshot",
-    "capture_history",
-    "latest_version",
-    "flow_by_code",
-    "flow_by_name",
-    "weekly_flow",
-    "validate_snapshots",
-    "mark_deleted",
-    "shelf_occupancy_per_poll",
-    "poll_completeness_audit",
-    "refresh_locations",
-    "item_move_log",
-]
+# The odd tables (nulls, repeated rows and keys) run through every job as well.
+ODD_CASES = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
