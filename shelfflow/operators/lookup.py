@@ -14,10 +14,23 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Verdicts already reached in this process, keyed by plan and input files.  A
+# lookup that is replaced is written to new files, so it is checked again.
+_VERDICTS: dict[tuple, bool] = {}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count stops after ``max_rows + 1`` rows and runs once per lookup and
+    set of input files, not once per query that joins it.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _VERDICTS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _VERDICTS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def with_names(
