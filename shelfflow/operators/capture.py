@@ -1,14 +1,15 @@
 """Snapshot change capture: enrich landed polls and keep first-seen versions.
 
-The capture is three DataFrame steps:
+The capture is four DataFrame steps:
 
-1. ``ready_rows``: the ready-for-pickup rows of the landed polls, fingerprinted
-   on the hold columns alone and enriched with the held record, the patron, the
-   item state at poll time and the item's check-in statistics group.
+1. ``ready_base``: the ready-for-pickup rows of the landed polls, fingerprinted
+   on the hold columns alone and joined to the held record and the patron.
 2. ``first_seen``: one row per fingerprint, from the earliest poll that saw it.
    It is a ``min`` over a struct led by the ordering columns, so copies of a
    version seen in thousands of polls collapse map-side before any shuffle.
-3. ``unseen_versions``: fingerprints absent from the stored history; a stored
+3. ``with_item_state``: the chosen rows get the item's state at poll time and
+   its check-in location; only one row per version takes the as-of join.
+4. Fingerprints absent from the stored history are added; a stored
    fingerprint is never updated, so a hold that goes A, B, A keeps B as latest.
 """
 
@@ -23,7 +24,7 @@ from shelfflow.functions.expressions import (
     local_hold_id,
     row_fingerprint,
 )
-from shelfflow.operators.asof import asof_states
+from shelfflow.operators.asof import asof_attach, asof_states
 from shelfflow.operators.lookup import checked_broadcast
 from shelfflow.schemas import CAPTURED_COLUMNS, HISTORY, HISTORY_COLUMNS, READY_STATUSES
 
@@ -43,56 +44,20 @@ def fingerprinted(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("hash_row", row_fingerprint())
 
 
-def ready_rows(
-    snapshots: DataFrame,
-    records: DataFrame,
-    item_states: DataFrame,
-    groups: DataFrame,
-    extra_columns: tuple[str, ...] = (),
-) -> DataFrame:
-    """Ready rows of every landed poll, enriched into the captured columns plus ``poll_id``.
+def ready_base(snapshots: DataFrame, records: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Ready rows with their fingerprint, record and patron headers, and derived columns.
 
-    Exact repeated landed rows are not removed here; callers that need one row
-    per ``(poll_id, hold_id)`` deduplicate, and the capture collapses them in
-    its per-fingerprint aggregate.  ``extra_columns`` carries further landed
-    columns (such as ``polled_gmt`` or ``landed_gmt``) through to the output.
+    Everything of a captured row except the item state at poll time.  Rows
+    whose record or patron has no header are dropped by the inner joins.
     """
     ready = fingerprinted(snapshots.where(ready_filter()))
-
-    held = records.select(
-        F.col("id").alias("_r_id"), F.col("record_type_code"), F.col("record_num")
-    )
+    held = records.select(F.col("id").alias("_r_id"), F.col("record_type_code"), F.col("record_num"))
     patrons = records.select(F.col("id").alias("_p_id"), F.col("record_num").alias("patron_record_num"))
     joined = ready.join(held, ready["record_id"] == held["_r_id"], "inner").join(
         patrons, ready["patron_record_id"] == patrons["_p_id"], "inner"
     )
-
-    # Item columns come from the item's state at poll time, for item records only.
-    items_at_poll = asof_states(
-        joined.where(F.col("record_type_code") == "i"),
-        item_states,
-        key="record_id",
-        probe_time="polled_gmt",
-        state_time="updated_gmt",
-        value_columns=ITEM_STATE_COLUMNS,
-    ).withColumnsRenamed({"record_id": "_i_record_id", "polled_gmt": "_i_polled_gmt"})
-    with_items = joined.join(
-        items_at_poll,
-        (joined["record_id"] == items_at_poll["_i_record_id"])
-        & (joined["polled_gmt"] == items_at_poll["_i_polled_gmt"])
-        & (joined["record_type_code"] == F.lit("i")),
-        "left",
-    )
-
-    group_lookup = checked_broadcast(
-        groups.select(F.col("code").alias("_g_code"), F.col("location_code").alias("s_location_code"))
-    )
-    with_groups = with_items.join(
-        group_lookup, F.col("state.checkin_statistics_group_code_num") == group_lookup["_g_code"], "left"
-    )
-
     placed = epoch_seconds("placed_gmt")
-    return with_groups.select(
+    return joined.select(
         "poll_id",
         F.col("id").alias("hold_id"),
         local_hold_id(placed, F.col("id")).alias("local_hold_id"),
@@ -103,10 +68,6 @@ def ready_rows(
         "record_id",
         "record_type_code",
         "record_num",
-        F.col("state.location_code").alias("item_location_code"),
-        F.col("state.agency_code_num").alias("agency_code_num"),
-        F.col("state.checkin_statistics_group_code_num").alias("checkin_statistics_group_code_num"),
-        "s_location_code",
         flag_to_int("is_frozen").alias("is_frozen"),
         "delay_days",
         epoch_seconds("expires_gmt").alias("expires_epoch"),
@@ -121,10 +82,100 @@ def ready_rows(
         "patron_records_display_order",
         "records_display_order",
         epoch_seconds("polled_gmt").alias("modified_epoch"),
+        F.col("polled_gmt").alias("_polled_gmt"),
         *extra_columns,
     )
 
 
+def with_item_state(
+    rows: DataFrame, item_states: DataFrame, groups: DataFrame, one_row_per_version: bool = False
+) -> DataFrame:
+    """Attach the item's state at poll time and its check-in location, for item records only.
+
+    The state is the item's row with the latest ``updated_gmt`` not after the
+    poll; the check-in location is that state's statistics group's location.
+    Rows that are one per version ride through the as-of window directly;
+    raw sightings look up their distinct (item, poll time) pairs and join back.
+    """
+    if one_row_per_version:
+        attached = asof_attach(
+            rows, item_states, "record_id", "_polled_gmt", "updated_gmt", ITEM_STATE_COLUMNS, out="_state_any"
+        )
+        with_items = attached.withColumn(
+            "state", F.when(F.col("record_type_code") == F.lit("i"), F.col("_state_any"))
+        ).drop("_state_any")
+        return _with_group(with_items, groups)
+    items_at_poll = asof_states(
+        rows.where(F.col("record_type_code") == "i"),
+        item_states,
+        key="record_id",
+        probe_time="_polled_gmt",
+        state_time="updated_gmt",
+        value_columns=ITEM_STATE_COLUMNS,
+    ).withColumnsRenamed({"record_id": "_i_record_id", "_polled_gmt": "_i_polled_gmt"})
+    with_items = rows.join(
+        items_at_poll,
+        (rows["record_id"] == items_at_poll["_i_record_id"])
+        & (rows["_polled_gmt"] == items_at_poll["_i_polled_gmt"])
+        & (rows["record_type_code"] == F.lit("i")),
+        "left",
+    ).drop("_i_record_id", "_i_polled_gmt")
+    return _with_group(with_items, groups)
+
+
+def _with_group(with_items: DataFrame, groups: DataFrame) -> DataFrame:
+    group_lookup = checked_broadcast(
+        groups.select(F.col("code").alias("_g_code"), F.col("location_code").alias("s_location_code"))
+    )
+    return (
+        with_items.join(
+            group_lookup, F.col("state.checkin_statistics_group_code_num") == group_lookup["_g_code"], "left"
+        )
+        .withColumn("item_location_code", F.col("state.location_code"))
+        .withColumn("agency_code_num", F.col("state.agency_code_num"))
+        .withColumn("checkin_statistics_group_code_num", F.col("state.checkin_statistics_group_code_num"))
+        .drop("state", "_g_code")
+    )
+
+
+def ready_rows(
+    snapshots: DataFrame,
+    records: DataFrame,
+    item_states: DataFrame,
+    groups: DataFrame,
+    extra_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """Ready rows of every landed poll, enriched into the captured columns plus ``poll_id``.
+
+    Exact repeated landed rows are not removed here; callers that need one row
+    per ``(poll_id, hold_id)`` deduplicate, and the capture collapses them in
+    its per-fingerprint aggregate.  ``extra_columns`` carries further landed
+    columns (such as ``polled_gmt`` or ``landed_gmt``) through to the output.
+    """
+    base = ready_base(snapshots, records, extra_columns)
+    return with_item_state(base, item_states, groups).select(*SNAPSHOT_COLUMNS, *extra_columns)
+
+
+def first_seen_versions(
+    snapshots: DataFrame,
+    records: DataFrame,
+    item_states: DataFrame,
+    groups: DataFrame,
+    order: tuple[str, ...] = ("modified_epoch", "poll_id"),
+    extra_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """One enriched row per fingerprint, from the row that sorts first by ``order``.
+
+    The item state depends only on the chosen row's record and poll time, so
+    versions are chosen first and only the chosen rows (one per version, not
+    one per sighting) go through the as-of join.
+    """
+    chosen = first_seen(ready_base(snapshots, records, extra_columns), order)
+    return with_item_state(chosen, item_states, groups, one_row_per_version=True).select(
+        *SNAPSHOT_COLUMNS, *extra_columns
+    )
+
+
 def first_seen(rows: DataFrame, order: tuple[str, ...] = ("modified_epoch", "poll_id")) -> DataFrame:
     """One row per ``hash_row``: the row that sorts first by ``order``.
 
@@ -164,3 +215,12 @@ def capture(history: DataFrame, candidates: DataFrame) -> DataFrame:
     """The history after folding in ``candidates`` (ready rows with ``poll_id``)."""
     new = conform_history(unseen_versions(candidates, history))
     return history.select(*HISTORY_COLUMNS).unionByName(new)
+
+
+def capture_landed(
+    history: DataFrame, snapshots: DataFrame, records: DataFrame, item_states: DataFrame, groups: DataFrame
+) -> DataFrame:
+    """The history after folding in landed polls, choosing versions before enriching them."""
+    versions = first_seen_versions(snapshots, records, item_states, groups)
+    new = conform_history(versions.join(history.select("hash_row"), "hash_row", "left_anti"))
+    return history.select(*HISTORY_COLUMNS).unionByName(new)

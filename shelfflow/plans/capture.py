@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfflow.functions.expressions import row_fingerprint
 from shelfflow.operators.capture import (
     SNAPSHOT_COLUMNS,
-    capture,
+    capture_landed,
     conform_history,
-    first_seen,
+    first_seen_versions,
     ready_filter,
     ready_rows,
 )
@@ -28,7 +28,7 @@ def landed_ready_rows(spark: SparkSession, data_dir: str, extra_columns: tuple[s
 def history_after_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history with every landed poll folded in (the capture job's result)."""
     t = Landing(spark, data_dir)
-    return capture(t.hold_history, landed_ready_rows(spark, data_dir))
+    return capture_landed(t.hold_history, t.hold_snapshots, t.record_metadata, t.item_states, t.statistic_groups)
 
 
 def row_fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,14 @@ def row_fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ready_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ready holds of every landed poll in the 27 captured columns, one row per (poll, hold)."""
-    return landed_ready_rows(spark, data_dir).select(*SNAPSHOT_COLUMNS).dropDuplicates(["poll_id", "hold_id"])
+    """Ready holds of every landed poll in the 27 captured columns, one row per (poll, hold).
+
+    Landed rows equal in poll and hold are copies, so they are dropped at the
+    scan, where rows are already partitioned by (poll, hold).
+    """
+    t = Landing(spark, data_dir)
+    landed = t.hold_snapshots.where(ready_filter()).dropDuplicates(["poll_id", "id"])
+    return ready_rows(landed, t.record_metadata, t.item_states, t.statistic_groups).select(*SNAPSHOT_COLUMNS)
 
 
 def capture_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +58,10 @@ def capture_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rebuilt from the landed polls alone, with true first-seen stamps."""
-    rebuilt = conform_history(first_seen(landed_ready_rows(spark, data_dir)))
+    t = Landing(spark, data_dir)
+    rebuilt = conform_history(
+        first_seen_versions(t.hold_snapshots, t.record_metadata, t.item_states, t.statistic_groups)
+    )
     return rebuilt.select(
         "hold_id",
         "hash_row",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfflow.operators.capture import conform_history, first_seen, ready_rows
+from shelfflow.operators.capture import conform_history, first_seen_versions
 from shelfflow.schemas import HISTORY, HOLD_SNAPSHOTS
 from shelfflow.session import checkpoint_root
 from shelfflow.sources.store import replace_table, single_writer
@@ -41,7 +41,7 @@ def capture_into(
     with single_writer(spark, history_path):
         ensure_history(spark, history_path, seed)
         stored = spark.read.schema(HISTORY).parquet(history_path).select("hash_row")
-        versions = first_seen(ready_rows(snapshots, records, item_states, groups))
+        versions = first_seen_versions(snapshots, records, item_states, groups)
         unseen = conform_history(versions.join(stored, "hash_row", "left_anti")).checkpoint()
         unseen.write.mode("append").parquet(history_path)
         return unseen.count()
@@ -66,7 +66,7 @@ def rebuild_history(spark: SparkSession, data_dir: str, history_path: str) -> st
     """
     t = Landing(spark, data_dir)
     rebuilt = conform_history(
-        first_seen(ready_rows(t.hold_snapshots, t.record_metadata, t.item_states, t.statistic_groups))
+        first_seen_versions(t.hold_snapshots, t.record_metadata, t.item_states, t.statistic_groups)
     )
     with single_writer(spark, history_path):
         return replace_table(rebuilt, history_path)

@@ -27,7 +27,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        # Hashing on (poll, hold) is deterministic on retry without the local sort
+        # a round-robin repartition needs, and no (poll, hold) pair is large.
+        return df.repartition(slots, "poll_id", "id")
     return df
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfflow.functions.expressions import epoch_seconds, utc_date
-from shelfflow.operators.capture import conform_history, first_seen, ready_filter, ready_rows
+from shelfflow.operators.capture import conform_history, first_seen_versions, ready_base, ready_filter
 from shelfflow.operators.flows import count_flows
 from shelfflow.operators.versions import latest_version
 from shelfflow.plans.history import next_complete_poll
@@ -62,8 +62,9 @@ def fold_into_history(
     the history is scanned for one column and never shuffled.
     """
     spark = batch.sparkSession
-    candidates = ready_rows(batch, records, item_states, groups, extra_columns=("landed_gmt",))
-    versions = first_seen(candidates, order=("landed_gmt", "poll_id"))
+    versions = first_seen_versions(
+        batch, records, item_states, groups, order=("landed_gmt", "poll_id"), extra_columns=("landed_gmt",)
+    )
     batch_keys = F.broadcast(versions.select("hash_row"))
     stored = spark.read.schema(HISTORY).parquet(history_path).select("hash_row").join(batch_keys, "hash_row", "left_semi")
     unseen = versions.join(F.broadcast(stored), "hash_row", "left_anti")
@@ -213,8 +214,9 @@ def fold_departures(
     derived from the greatest sighting so far.
     """
     spark = batch.sparkSession
-    sightings = ready_rows(batch, records, item_states, groups, extra_columns=("polled_gmt",))
-    seen = sightings.groupBy("hold_id").agg(F.max("polled_gmt").alias("last_seen")).withColumn("bucket", _bucket())
+    # A sighting counts when capture keeps it: record and patron headers present.
+    sightings = ready_base(batch, records)
+    seen = sightings.groupBy("hold_id").agg(F.max("_polled_gmt").alias("last_seen")).withColumn("bucket", _bucket())
     buckets = [r.bucket for r in seen.select("bucket").distinct().collect()]
     if not buckets:
         return
