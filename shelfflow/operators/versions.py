@@ -43,3 +43,18 @@ def differs(a: str | F.Column, b: str | F.Column) -> F.Column:
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
     return ~a.eqNullSafe(b)
+
+
+def max_epoch_per_hold(history: DataFrame, key: str = "hold_id", stamp: str = "modified_epoch") -> DataFrame:
+    """The greatest stamp of each key (a partial aggregate)."""
+    return history.groupBy(key).agg(F.max(stamp).alias(stamp))
+
+
+def latest_by_join_back(history: DataFrame, key: str = "hold_id", stamp: str = "modified_epoch") -> DataFrame:
+    """Latest versions as the greatest stamp per key joined back to the rows, ties kept.
+
+    Equal to ``latest_version``; it aggregates before its shuffle but reads the
+    history twice, so ``latest_version`` is the default.
+    """
+    top = max_epoch_per_hold(history, key, stamp)
+    return history.join(top, [key, stamp], "left_semi")

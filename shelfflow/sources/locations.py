@@ -31,6 +31,18 @@ def parsed_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+def read_feed_file(spark: SparkSession, path: str) -> DataFrame:
+    """A raw tab-separated export as ``line_no, line`` (numbered from 1 in file order).
+
+    Lines are split on new lines only, so a carriage return before one stays
+    in the line and is removed by the parser.  Ids from
+    ``monotonically_increasing_id`` grow with file position across partitions;
+    the lookup export is small, so one ordered window numbers them.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).withColumn("_pos", F.monotonically_increasing_id())
+    return raw.select(F.row_number().over(Window.orderBy("_pos")).cast("long").alias("line_no"), F.col("value").alias("line"))
+
+
 def lookup_from_feed(feed: DataFrame) -> DataFrame:
     """The new lookup, one row per code; the first line of a repeated code wins."""
     return parsed_feed(feed).where(F.col("keep")).select("code", "name")

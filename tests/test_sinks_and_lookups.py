@@ -69,3 +69,15 @@ def test_feed_parsing_edge_lines(spark, scratch):
     assert [r.line_no for r in spark.read.parquet(rejects_path).collect()] == [2]
     assert locations.reload_lookup(feed_df, lookup_path, rejects_path) == 5
     assert spark.read.parquet(lookup_path).count() == 5
+
+
+def test_feed_file_reads_in_order_with_carriage_returns(spark, scratch):
+    path = os.path.join(scratch, "locations.tsv")
+    # A made-up export with a repeated code, a blank line, a code-only line and CRLF endings.
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        f.write("cen\tCentral Library\t1\r\nwes\tWesside\t2\r\n\r\nzz9\r\nwes\tWesside Library\t3\r\n")
+    feed = locations.read_feed_file(spark, path)
+    assert [r.line_no for r in feed.collect()] == [1, 2, 3, 4, 5]
+    got = sorted(tuple(r) for r in locations.lookup_from_feed(feed).collect())
+    assert got == [("cen", "Central Library"), ("wes", "Wesside"), ("zz9", None)]
+    assert [r.line_no for r in locations.rejected_lines(feed).collect()] == [5]
