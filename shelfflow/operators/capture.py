@@ -163,14 +163,20 @@ def first_seen_versions(
     groups: DataFrame,
     order: tuple[str, ...] = ("modified_epoch", "poll_id"),
     extra_columns: tuple[str, ...] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """One enriched row per fingerprint, from the row that sorts first by ``order``.
 
     The item state depends only on the chosen row's record and poll time, so
     versions are chosen first and only the chosen rows (one per version, not
-    one per sighting) go through the as-of join.
+    one per sighting) go through the as-of join.  Fingerprints present in
+    ``stored`` (a frame with ``hash_row``) are dropped right after the choice,
+    while rows are still partitioned by fingerprint, so only the stored side
+    is shuffled for that anti-join and only unseen versions are enriched.
     """
     chosen = first_seen(ready_base(snapshots, records, extra_columns), order)
+    if stored is not None:
+        chosen = chosen.join(stored.select("hash_row"), "hash_row", "left_anti")
     return with_item_state(chosen, item_states, groups, one_row_per_version=True).select(
         *SNAPSHOT_COLUMNS, *extra_columns
     )
@@ -221,6 +227,5 @@ def capture_landed(
     history: DataFrame, snapshots: DataFrame, records: DataFrame, item_states: DataFrame, groups: DataFrame
 ) -> DataFrame:
     """The history after folding in landed polls, choosing versions before enriching them."""
-    versions = first_seen_versions(snapshots, records, item_states, groups)
-    new = conform_history(versions.join(history.select("hash_row"), "hash_row", "left_anti"))
+    new = conform_history(first_seen_versions(snapshots, records, item_states, groups, stored=history))
     return history.select(*HISTORY_COLUMNS).unionByName(new)

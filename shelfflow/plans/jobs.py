@@ -41,8 +41,9 @@ def capture_into(
     with single_writer(spark, history_path):
         ensure_history(spark, history_path, seed)
         stored = spark.read.schema(HISTORY).parquet(history_path).select("hash_row")
-        versions = first_seen_versions(snapshots, records, item_states, groups)
-        unseen = conform_history(versions.join(stored, "hash_row", "left_anti")).checkpoint()
+        unseen = conform_history(
+            first_seen_versions(snapshots, records, item_states, groups, stored=stored)
+        ).checkpoint()
         unseen.write.mode("append").parquet(history_path)
         return unseen.count()
 

@@ -57,17 +57,17 @@ def fold_into_history(
     """Append the batch's unseen hold versions to the history table.
 
     Within a batch the version from the earliest-landed poll wins (then the
-    smallest poll id); across batches the stored version wins.  The batch's
-    own fingerprints are broadcast into a semi-join over the stored keys, so
-    the history is scanned for one column and never shuffled.
+    smallest poll id); across batches the stored version wins.  The stored
+    fingerprints are read as one column; the unseen rows are materialised
+    with a reliable checkpoint before the append, so the write never reads
+    the table it appends to.
     """
     spark = batch.sparkSession
-    versions = first_seen_versions(
-        batch, records, item_states, groups, order=("landed_gmt", "poll_id"), extra_columns=("landed_gmt",)
-    )
-    batch_keys = F.broadcast(versions.select("hash_row"))
-    stored = spark.read.schema(HISTORY).parquet(history_path).select("hash_row").join(batch_keys, "hash_row", "left_semi")
-    unseen = versions.join(F.broadcast(stored), "hash_row", "left_anti")
+    stored = spark.read.schema(HISTORY).parquet(history_path).select("hash_row")
+    unseen = first_seen_versions(
+        batch, records, item_states, groups, order=("landed_gmt", "poll_id"), extra_columns=("landed_gmt",),
+        stored=stored,
+    ).checkpoint()
     conform_history(unseen).write.mode("append").parquet(history_path)
 
 
