@@ -25,8 +25,13 @@ def spread(df: DataFrame) -> DataFrame:
     joins) would run there.  A landing of many files already scans in
     parallel and is returned unchanged.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (a remote client) read the scan as it is.
+        return df
+    if partitions < slots:
         # Hashing on (poll, hold) is deterministic on retry without the local sort
         # a round-robin repartition needs, and no (poll, hold) pair is large.
         return df.repartition(slots, "poll_id", "id")
