@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfflow.operators.capture import conform_history, first_seen_versions
+from shelfflow.plans.capture import classified_rows
 from shelfflow.schemas import HISTORY, HOLD_SNAPSHOTS
 from shelfflow.session import checkpoint_root
 from shelfflow.sources.store import replace_table, single_writer
@@ -71,3 +72,21 @@ def rebuild_history(spark: SparkSession, data_dir: str, history_path: str) -> st
     )
     with single_writer(spark, history_path):
         return replace_table(rebuilt, history_path)
+
+
+def quarantine_snapshots(spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str) -> tuple[int, int]:
+    """Split the landed rows before capture: passing rows to ``clean_path``, the rest aside.
+
+    Passing rows (no reason other than being a repeat) are written once each;
+    quarantined rows are written once each with their ``reasons`` and the
+    number of landed ``copies``.  Both tables are replaced only when complete.
+    Returns the row counts of the two tables.
+    """
+    t = Landing(spark, data_dir)
+    checkpoint_root(spark)
+    rows = classified_rows(t.hold_snapshots, t.poll_runs, t.record_metadata).checkpoint()
+    clean = rows.where(F.size("reasons") == 0).select(*HOLD_SNAPSHOTS.fieldNames())
+    held = rows.where(F.size("reasons") > 0)
+    replace_table(clean, clean_path)
+    replace_table(held, quarantine_path)
+    return clean.count(), held.count()

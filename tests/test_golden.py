@@ -163,3 +163,15 @@ def test_flow_sum_law(spark, report_dir):
     total = reports.flow_by_code(spark, report_dir).agg(F.sum("counted")).first()[0]
     with_pickup = reports.latest_version(spark, report_dir).where("pickup_location_code IS NOT NULL").count()
     assert total == with_pickup
+
+
+def test_quarantine_splits_landed_rows(spark, small_dir, scratch):
+    clean, held = jobs.quarantine_snapshots(
+        spark, small_dir, os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")
+    )
+    landed = spark.read.parquet(os.path.join(small_dir, "hold_snapshots.parquet"))
+    assert clean + held == landed.distinct().count()
+    reasons = {r.reason for r in capture.validate_snapshots(spark, small_dir).collect()} - {"repeat"}
+    stored = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    assert {x for r in stored.select("reasons").collect() for x in r.reasons} == reasons
+    assert spark.read.parquet(os.path.join(scratch, "clean")).where("status IS NULL").count() == 0
