@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfflow.functions.expressions import epoch_seconds, utc_date
 from shelfflow.operators.capture import conform_history, first_seen_versions, ready_base, ready_filter
-from shelfflow.operators.flows import count_flows
 from shelfflow.operators.versions import latest_version
 from shelfflow.plans.history import next_complete_poll
 from shelfflow.schemas import HISTORY, HISTORY_COLUMNS, HOLD_SNAPSHOTS
@@ -94,11 +93,74 @@ def start_capture_stream(
     )
 
 
-def refresh_flow_report(history_path: str, report_path: str, spark: SparkSession) -> None:
-    """Rewrite the all-time flow report by code from the written history."""
-    history = spark.read.schema(HISTORY).parquet(history_path)
-    report = count_flows(latest_version(history)).select("s_location_code", "pickup_location_code", "counted")
-    replace_table(report.coalesce(1), report_path)
+LATEST_STATE_COLUMNS = ["hold_id", "hash_row", "modified_epoch", "s_location_code", "pickup_location_code"]
+FLOW_COLUMNS = ["s_location_code", "pickup_location_code", "counted"]
+
+
+def _partial_flows(latest: DataFrame) -> DataFrame:
+    """Flow counts per bucket, with ``latest_rows`` so that emptied groups can be dropped."""
+    return latest.groupBy("bucket", "s_location_code", "pickup_location_code").agg(
+        F.count(F.col("pickup_location_code")).alias("counted"), F.count(F.lit(1)).alias("latest_rows")
+    )
+
+
+def seed_flow_state(history: DataFrame, state_path: str, partials_path: str) -> None:
+    """Start the per-hold latest state and the per-bucket flow counts from a stored history."""
+    latest = latest_version(history).select(*LATEST_STATE_COLUMNS).withColumn("bucket", _bucket())
+    _overwrite_partitions(latest, state_path, "bucket")
+    _overwrite_partitions(_partial_flows(latest), partials_path, "bucket")
+
+
+def flow_report(spark: SparkSession, partials_path: str) -> DataFrame:
+    """The all-time flow report by code: the per-bucket counts summed per pair."""
+    return (
+        spark.read.parquet(partials_path)
+        .groupBy("s_location_code", "pickup_location_code")
+        .agg(F.sum("counted").cast("long").alias("counted"), F.sum("latest_rows").alias("_rows"))
+        .where(F.col("_rows") > 0)
+        .select(*FLOW_COLUMNS)
+    )
+
+
+def fold_flows(
+    batch: DataFrame,
+    history_path: str,
+    state_path: str,
+    partials_path: str,
+    report_path: str,
+    records: DataFrame,
+    item_states: DataFrame,
+    groups: DataFrame,
+) -> None:
+    """Fold a batch into the history and update the flow report incrementally.
+
+    Only holds that gained a version change their latest versions, so only
+    their buckets of the per-hold latest state are rebuilt (state and batch
+    rows, deduplicated by fingerprint), and only those buckets' partial counts
+    are recounted.  The history append comes last: a batch replayed after a
+    failure at any step recomputes the same unseen versions and the same state.
+    """
+    spark = batch.sparkSession
+    stored = spark.read.schema(HISTORY).parquet(history_path).select("hash_row")
+    unseen = conform_history(
+        first_seen_versions(
+            batch, records, item_states, groups, order=("landed_gmt", "poll_id"), extra_columns=("landed_gmt",),
+            stored=stored,
+        )
+    ).checkpoint()
+    touched = unseen.select(*LATEST_STATE_COLUMNS).withColumn("bucket", _bucket())
+    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+    if buckets:
+        current = spark.read.parquet(state_path).where(F.col("bucket").isin(buckets))
+        rebuilt = (
+            latest_version(current.unionByName(touched).dropDuplicates(["hash_row"]))
+            .select(*LATEST_STATE_COLUMNS, "bucket")
+            .checkpoint()
+        )
+        _overwrite_partitions(rebuilt, state_path, "bucket")
+        _overwrite_partitions(_partial_flows(rebuilt), partials_path, "bucket")
+    replace_table(flow_report(spark, partials_path).coalesce(1), report_path)
+    unseen.write.mode("append").parquet(history_path)
 
 
 def start_flow_stream(
@@ -114,12 +176,19 @@ def start_flow_stream(
     interval: str = "5 minutes",
     files_per_batch: int | None = None,
 ):
-    """Capture each batch into the history, then refresh the flow report from it."""
+    """Capture each batch into the history and keep the flow report by code current.
+
+    Beside ``report_path`` the job keeps ``<report>.latest`` (each hold's latest
+    versions, bucketed by hold) and ``<report>.partials`` (flow counts per bucket).
+    """
     ensure_history(spark, history_path)
+    state_path = f"{report_path.rstrip('/')}.latest"
+    partials_path = f"{report_path.rstrip('/')}.partials"
+    if not path_exists(spark, state_path):
+        seed_flow_state(spark.read.schema(HISTORY).parquet(history_path), state_path, partials_path)
 
     def fold(batch: DataFrame, _id: int) -> None:
-        fold_into_history(batch, history_path, records, item_states, groups)
-        refresh_flow_report(history_path, report_path, spark)
+        fold_flows(batch, history_path, state_path, partials_path, report_path, records, item_states, groups)
 
     return _start(landed_stream(spark, landing_dir, files_per_batch), fold, checkpoint, once, interval)
 
