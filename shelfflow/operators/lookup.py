@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-# Verdicts already reached in this process, keyed by plan and input files.  A
+# Size checks already made in this process, keyed by plan and input files.  A
 # lookup that is replaced is written to new files, so it is checked again.
-_VERDICTS: dict[tuple, bool] = {}
+_SIZE_CHECKS: dict[tuple, bool] = {}
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -26,10 +26,10 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     set of input files, not once per query that joins it.
     """
     key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _VERDICTS.get(key)
+    small = _SIZE_CHECKS.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        _VERDICTS[key] = small
+        _SIZE_CHECKS[key] = small
     return F.broadcast(df) if small else df
 
 

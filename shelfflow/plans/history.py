@@ -173,11 +173,11 @@ def deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     first_complete = (
         t.poll_runs.where(F.col("status") == "complete").select(F.min("started_gmt")).scalar()
     )
-    judged = holds.join(departures, "t", "left").withColumn(
+    assessed = holds.join(departures, "t", "left").withColumn(
         "deleted_epoch",
         F.when(F.col("t").isNull(), epoch_seconds(first_complete)).otherwise(epoch_seconds("next_start")),
     )
-    return judged.select(
+    return assessed.select(
         "hold_id",
         F.col("deleted_epoch").isNotNull().cast("int").alias("is_deleted"),
         F.col("deleted_epoch").cast("long").alias("deleted_epoch"),

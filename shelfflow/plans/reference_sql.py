@@ -372,7 +372,7 @@ MARK_DELETED_SQL = f"""WITH {CAPTURED_HISTORY_CTE},
 holds AS (SELECT DISTINCT hold_id FROM captured),
 seen AS (SELECT hold_id, max(polled_gmt) AS last_seen FROM ready_snapshot GROUP BY hold_id),
 complete AS (SELECT started_gmt FROM poll_runs WHERE status = 'complete'),
-judged AS (
+assessed AS (
     SELECT h.hold_id,
            CASE WHEN s.last_seen IS NULL THEN (SELECT min(started_gmt) FROM complete)
                 ELSE (SELECT min(started_gmt) FROM complete c WHERE c.started_gmt > s.last_seen) END AS gone
@@ -380,7 +380,7 @@ judged AS (
 )
 SELECT hold_id, CASE WHEN gone IS NULL THEN 0 ELSE 1 END AS is_deleted,
        {_round_epoch('gone')} AS deleted_epoch
-FROM judged"""
+FROM assessed"""
 
 ROW_FINGERPRINT_SQL = f"""
 SELECT DISTINCT poll_id, id AS hold_id, {FINGERPRINT_SQL} AS hash_row FROM hold_snapshots"""
@@ -536,7 +536,7 @@ latest AS (
 )
 SELECT (SELECT name FROM locations WHERE code = l.pickup_location_code) AS pickup_location_code,
        count(DISTINCT l.hold_id) AS holds
-FROM latest l JOIN judged j ON j.hold_id = l.hold_id AND j.gone IS NULL
+FROM latest l JOIN assessed j ON j.hold_id = l.hold_id AND j.gone IS NULL
 GROUP BY 1"""
 
 VALIDATE_SNAPSHOTS_SQL = """
