@@ -626,3 +626,19 @@ e AS (SELECT *, sum(brk) OVER (PARTITION BY hold_id ORDER BY t, poll_id) AS epis
 SELECT hold_id, CAST(episode AS BIGINT) AS episode, arg_min(poll_id, (t, poll_id)) AS first_poll_id,
        arg_max(poll_id, (t, poll_id)) AS last_poll_id, count(DISTINCT poll_id) AS polls
 FROM e GROUP BY hold_id, episode"""
+
+FLOW_GRAPH_COMPONENTS_SQL = f"""WITH RECURSIVE {LATEST_CTE},
+flows AS (
+    SELECT s_location_code AS a, pickup_location_code AS b, count(pickup_location_code) AS counted
+    FROM latest GROUP BY 1, 2
+),
+links AS (
+    SELECT a, b FROM flows WHERE counted > 0 AND a IS NOT NULL AND b IS NOT NULL
+    UNION SELECT b, a FROM flows WHERE counted > 0 AND a IS NOT NULL AND b IS NOT NULL
+),
+reach(node, other) AS (
+    SELECT DISTINCT a, a FROM links
+    UNION
+    SELECT r.node, l.b FROM reach r JOIN links l ON l.a = r.other
+)
+SELECT node AS code, min(other) AS component FROM reach GROUP BY node"""

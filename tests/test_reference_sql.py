@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfflow.plans import capture, exports, history, polls, reports, shelf
+from shelfflow.plans import capture, exports, history, network, polls, reports, shelf
 from shelfflow.plans import reference_sql as ref
 from shelfflow.sources import locations
 from tests.oracle import duck, diff, rows_of_spark, rows_of_sql
@@ -61,6 +61,7 @@ CASES = {
     "item_delivery_paths": (history.item_delivery_paths, ref.ITEM_DELIVERY_PATHS_SQL),
     "flow_matrix": (reports.flow_matrix, ref.FLOW_MATRIX_SQL),
     "shelf_episodes": (shelf.shelf_episodes, ref.SHELF_EPISODES_SQL),
+    "flow_graph_components": (network.flow_graph_components, ref.FLOW_GRAPH_COMPONENTS_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) run through every job as well.
