@@ -62,7 +62,7 @@ class VectorIndex:
         centroids = _kmeans(vectors, n_lists, rng)
         centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
         residuals = vectors - centroids[(vectors @ centroids.T).argmax(axis=1)]
-        parts = max(p for p in range(1, 9) if dims % p == 0)
+        parts = max(p for p in range(1, dims // 4 + 2) if dims % p == 0)
         books = np.stack([_kmeans(r, min(CODES, len(r)), rng) for r in np.split(residuals, parts, axis=1)])
 
         near = vectors[:2000]
