@@ -9,13 +9,14 @@ lengths; likeness is the share of the smaller text's bytes in common chunks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from shelfflow.llm.storage import utf8
+from shelfflow.llm.storage import in_pieces, utf8
 
 LEAST, WANTED, MOST = 16, 64, 256
 # Number of hash bits that must be zero before and after the wanted size.
@@ -73,19 +74,24 @@ def likeness(one: str, other: str) -> float:
     return size(a & b) / min(size(a), size(b))
 
 
-def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Replace the column ``text`` by its fingerprint; other columns stay.
+def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """Replace text columns by their fingerprints: ``texts`` maps text columns to the new names.
 
-    A null text counts as empty, whose fingerprint is the empty string.
+    Other columns stay.  A null text counts as empty, whose fingerprint is the
+    empty string.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = {c: batch.column(c) for c in batch.schema.names if c != text}
-            yield pa.record_batch(kept | {name: pa.array(map(fingerprint, utf8(batch.column(text))), pa.string())})
-
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != text]
-    return rows.mapInArrow(add, ", ".join([*kept, f"`{name}` string"]))
+        # Neighbouring rows may hold the same text in different columns.
+        remembered = lru_cache(2 * len(texts))(fingerprint)
+        for batch in in_pieces(batches):
+            kept = {c: batch.column(c) for c in batch.schema.names if c not in texts}
+            made = [map(remembered, row) for row in zip(*(utf8(batch.column(c)) for c in texts))]
+            prints = zip(*made) if made else [[] for _ in texts]
+            yield pa.record_batch(kept | {name: pa.array(x, pa.string()) for name, x in zip(texts.values(), prints)})
+
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name not in texts]
+    return rows.mapInArrow(add, ", ".join([*kept, *(f"`{name}` string" for name in texts.values())]))
 
 
 def with_likeness(rows: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
