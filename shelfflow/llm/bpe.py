@@ -15,15 +15,18 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from shelfflow.llm.storage import in_pieces
+
 WORD_END = "</w>"
 NEVER = 1 << 60
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # Encodings of this many different chunks and words are kept in a task's memory.
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 150_000
 CACHED_WORDS = 100_000
 
 
@@ -57,24 +60,29 @@ class WordEncoder:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word: merge the adjacent pair of lowest rank until none can be merged."""
+        rank = self.ranks.get
         parts = [self.characters[b] for b in word.encode()]
         parts[-1] += WORD_END
-        ranks = [self.ranks.get(pair, NEVER) for pair in zip(parts, parts[1:])]
+        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) != NEVER:
             i = ranks.index(least)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
             del ranks[i]
             if i:
-                ranks[i - 1] = self.ranks.get((parts[i - 1], parts[i]), NEVER)
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), NEVER)
             if i < len(ranks):
-                ranks[i] = self.ranks.get((parts[i], parts[i + 1]), NEVER)
+                ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
         return [self.ids[p] for p in parts]
 
     def encode_chunk(self, chunk: str) -> list[int]:
         """Ids of a piece of text that holds no special token."""
         # Letter by letter: no letter's lower case depends on its place in the word.
-        lower = chunk.lower() if chunk.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
-        return [i for word in WORDS.findall(lower) for i in self.word(word)]
+        if chunk.isascii():
+            lower = chunk.lower()
+            words = [lower] if lower.isalpha() else WORDS.findall(lower)
+        else:
+            words = WORDS.findall("".join(map(str.lower, unicodedata.normalize("NFC", chunk))))
+        return [i for word in words for i in self.word(word)]
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; special tokens written in it count as such."""
@@ -91,9 +99,7 @@ class WordEncoder:
         if found is None:
             ids = self.encode(chunk)
             found = len(ids), " ".join(map(str, ids)), self.decode(ids)
-            if len(chunk) < 64:
-                if len(self.known) >= CACHED_CHUNKS:
-                    self.known.clear()
+            if len(chunk) < 64 and len(self.known) < CACHED_CHUNKS:
                 self.known[chunk] = found
         return found
 
@@ -111,13 +117,19 @@ class WordEncoder:
         return sum(counts), " ".join(ids), " ".join(tokens)
 
 
+@lru_cache(1)
+def shared_encoder(content: str) -> WordEncoder:
+    """One encoder per worker process, so that later tasks find the words of earlier ones."""
+    return WordEncoder(content)
+
+
 def encode_documents(docs: DataFrame, content: str) -> DataFrame:
     """``doc_id``, ``ids``: the token ids of every whole text; none for a null or empty text."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(content)
-        for batch in batches:
-            ids = [[int(i) for i in encoder.round_trip(t or "")[1].split()] for t in batch.column("text").to_pylist()]
+        encoder = shared_encoder(content)
+        for batch in in_pieces(batches):
+            ids = [np.array(encoder.round_trip(t or "")[1].split(), np.int32) for t in batch.column("text").to_pylist()]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32()))})
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
@@ -131,8 +143,8 @@ def round_trip_digests(docs: DataFrame, content: str) -> DataFrame:
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(content)
-        for batch in batches:
+        encoder = shared_encoder(content)
+        for batch in in_pieces(batches):
             done = [encoder.round_trip(text or "") for text in batch.column("text").to_pylist()]
             yield pa.record_batch(
                 {
