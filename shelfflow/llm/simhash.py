@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfflow.llm.components import block_roots, connected_components
-from shelfflow.llm.storage import saved, utf8
+from shelfflow.llm.storage import in_pieces, saved, utf8
 
 # A bucket of more fingerprints than this is searched by flipped bits instead,
 # whose groups stay small however full the bucket is.
@@ -53,7 +53,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (64 bits as a signed long) of every text."""
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             prints = np.array([fingerprint(x, shingle_words) for x in utf8(batch.column("text"))], dtype=np.uint64)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "fingerprint": pa.array(prints.view(np.int64))})
 

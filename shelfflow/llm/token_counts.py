@@ -13,6 +13,7 @@ import os
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfflow.llm.storage import in_pieces
+
 SPACE = "▁"  # the model's own sign for a space
 UNIT = re.compile(r" *[^ ]+| +")
 # Counts of this many different units are kept in a task's memory.
-CACHED_UNITS = 400_000
+CACHED_UNITS = 300_000
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -44,9 +47,7 @@ class PrefixCounter:
         count = self.known.get(unit)
         if count is None:
             count = len(self.encode(unit[1:])) if len(unit) > 1 else 1
-            if len(unit) < 64:
-                if len(self.known) >= CACHED_UNITS:
-                    self.known.clear()
+            if len(unit) < 64 and len(self.known) < CACHED_UNITS:
                 self.known[unit] = count
         return count
 
@@ -75,6 +76,12 @@ class PrefixCounter:
         return max(0, sum(map(len, units[:whole])) - 1)
 
 
+@lru_cache(1)
+def shared_counter(model: bytes) -> PrefixCounter:
+    """One counter per worker process, so that later tasks find the units of earlier ones."""
+    return PrefixCounter(model)
+
+
 def token_counts(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens``, ``over_limit``, ``fitting_chars``.
 
@@ -84,8 +91,8 @@ def token_counts(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(model)
-        for batch in batches:
+        counter = shared_counter(model)
+        for batch in in_pieces(batches):
             tokens, sizes, fitting = [], [], []
             for text in batch.column("text").to_pylist():
                 units, ends = counter.table(text or "")
