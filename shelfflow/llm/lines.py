@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfflow.llm.storage import saved, utf8
+from shelfflow.llm.storage import in_pieces, saved, utf8
 
 # A filter has at least 16 bits per line and at most 2^28 bits (32 MB).  Beyond
 # 16 million lines it fills up: more lines are then checked exactly, none fewer.
@@ -39,7 +39,7 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
 
 def _document_keys(min_chars: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             digests = []
             for text in utf8(batch.column("text")):
                 found = {line_key(line, min_chars) for line in (text or b"").split(b"\n")}
@@ -124,11 +124,13 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
     again = np.frombuffer(b"".join(bytes(held.get(k, bytes(n_bits // SLICES // 8))) for k in range(SLICES)), np.uint8)
 
     suspects = keyed.mapInArrow(_suspects(again, n_bits), "doc_id long, key binary")
-    repeated = (
+    # Saved, so that a line of very many documents can be split over several join tasks.
+    repeated = saved(
         suspects.groupBy("key")
         .agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
-        .select("key", "keeper")
+        .select("key", "keeper"),
+        "repeated-lines",
     )
     dropped = suspects.join(repeated, "key").where(F.col("doc_id") < F.col("keeper"))
     return dropped.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
@@ -136,7 +138,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
 
 def _without(min_chars: int):
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts, lines, dropped = [], [], []
             for text, keys in zip(utf8(batch.column("text")), batch.column("keys").to_pylist()):
                 own = (text or b"").split(b"\n")
