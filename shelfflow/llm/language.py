@@ -13,9 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfflow.llm.storage import in_pieces
+
 BINS = 1 << 13
 UNKNOWN = "und"
 # A text is rejected if it is this many times less like its centroid than the
@@ -81,7 +83,7 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BINS + 1, np.int64)
-        for batch in batches:
+        for batch in in_pieces(batches):
             for text in batch.column("text").to_pylist():
                 if (counts := trigram_counts(text)) is not None:
                     total[:BINS] += counts > 0
@@ -98,28 +100,29 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 def train(labelled: DataFrame, per_language: int = 2000, centroids: int = 8) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of the given rows, all with a language.
 
-    Trigram weights count every row.  Centroids come from at most ``per_language``
-    texts of each language, chosen by a hash of the text so that reruns agree;
-    each language is clustered in a task of its own.
+    Trigram weights count every row.  Centroids come from a sample of about
+    ``per_language`` rows of each language, chosen by a hash of the text so that
+    reruns agree; each language's sample is clustered in a task of its own.
     """
     n, docs = document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + docs)) + 0.1
 
-    chosen = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    keyed = labelled.select("lang", F.xxhash64("text").alias("place"))
-    last = keyed.select("lang", "place", chosen.alias("n")).where(F.col("n") <= per_language)
-    last = last.groupBy("lang").agg(F.max("place").alias("last")).collect()
-    # One hash bound per language: a literal filter then reads the sample from the table.
-    bounds = F.create_map(*[x for row in last for x in (F.lit(row["lang"]), F.lit(row["last"]))]) if last else None
-    if bounds is None:
+    rates = [x for row in labelled.groupBy("lang").count().collect() for x in (row["lang"], per_language / row["count"])]
+    if not rates:
         return LanguageModel(idf, np.zeros((0, BINS)), [], np.zeros(0))
-    sample = labelled.where(F.xxhash64("text") <= F.element_at(bounds, F.col("lang"))).select("lang", "text").distinct()
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    chosen = place < F.element_at(F.create_map(*map(F.lit, rates)), F.col("lang"))
+    sample = labelled.where(chosen).select("lang", "text").distinct()
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counts = [c for c in map(trigram_counts, rows["text"]) if c is not None]
-        if not counts:
+        vectors, n = np.empty((len(rows), BINS), np.float32), 0
+        for counts in map(trigram_counts, rows["text"]):
+            if counts is not None:
+                vectors[n] = weighted(counts, idf)
+                n += 1
+        if not n:
             return pd.DataFrame({"lang": [], "centroid": [], "least": []})
-        vectors = np.stack([weighted(c, idf) for c in counts])
+        vectors = vectors[:n]
         found = cluster(vectors, centroids)
         least = float((vectors @ found.T).max(axis=1).min())
         return pd.DataFrame({"lang": key[0], "centroid": list(found), "least": least})
@@ -141,7 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             found = [model.predict(text) for text in batch.column("text").to_pylist()]
             yield pa.record_batch(
                 {
