@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,14 +18,17 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from shelfflow.llm.storage import in_pieces
 
 WORD_END = "</w>"
 NEVER = 1 << 60
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+# Beyond ASCII, the tokenizer library's own tables say what a letter or a digit is.
+WORDS = Split(Regex(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"), "removed", invert=True)
 # Encodings of this many different chunks and words are kept in a task's memory.
 CACHED_CHUNKS = 150_000
 CACHED_WORDS = 100_000
@@ -53,7 +57,7 @@ class WordEncoder:
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
-        self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.characters = byte_characters()
         self.word = lru_cache(CACHED_WORDS)(self.encode_word)
         self.known: dict[str, tuple[int, str, str]] = {}
@@ -79,9 +83,10 @@ class WordEncoder:
         # Letter by letter: no letter's lower case depends on its place in the word.
         if chunk.isascii():
             lower = chunk.lower()
-            words = [lower] if lower.isalpha() else WORDS.findall(lower)
+            words = [lower] if lower.isalpha() else ASCII_WORDS.findall(lower)
         else:
-            words = WORDS.findall("".join(map(str.lower, unicodedata.normalize("NFC", chunk))))
+            lower = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
+            words = [word for word, _ in WORDS.pre_tokenize_str(lower)]
         return [i for word in words for i in self.word(word)]
 
     def encode(self, text: str) -> list[int]:

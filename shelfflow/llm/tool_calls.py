@@ -107,7 +107,7 @@ def argument_errors(arguments, properties, required):
 
 
 def canonical_json(**fields):
-    """One JSON object with sorted keys at every level and no spaces; null fields are left out."""
+    """One JSON object with sorted keys at every level and no spaces."""
     return F.to_json(F.to_variant_object(F.struct(*[value.alias(name) for name, value in sorted(fields.items())])))
 
 
