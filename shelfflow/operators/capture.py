@@ -45,12 +45,16 @@ def fingerprinted(snapshots: DataFrame) -> DataFrame:
 
 
 def ready_base(snapshots: DataFrame, records: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Ready rows with their fingerprint, record and patron headers, and derived columns.
+    """Ready landed rows with their fingerprint, headers and derived columns."""
+    return with_headers(fingerprinted(snapshots.where(ready_filter())), records, extra_columns)
+
+
+def with_headers(ready: DataFrame, records: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Fingerprinted rows with their record and patron headers, and derived columns.
 
     Everything of a captured row except the item state at poll time.  Rows
     whose record or patron has no header are dropped by the inner joins.
     """
-    ready = fingerprinted(snapshots.where(ready_filter()))
     held = records.select(F.col("id").alias("_r_id"), F.col("record_type_code"), F.col("record_num"))
     patrons = records.select(F.col("id").alias("_p_id"), F.col("record_num").alias("patron_record_num"))
     joined = ready.join(held, ready["record_id"] == held["_r_id"], "inner").join(
@@ -174,9 +178,14 @@ def first_seen_versions(
     while rows are still partitioned by fingerprint, so only the stored side
     is shuffled for that anti-join and only unseen versions are enriched.
     """
-    chosen = first_seen(ready_base(snapshots, records, extra_columns), order)
+    # Equal fingerprints have equal record and patron ids, so sightings are reduced
+    # to versions before their headers are joined.
+    unused = {"landed_gmt"} - {*order, *extra_columns}
+    ready = fingerprinted(snapshots.where(ready_filter())).drop(*unused)
+    chosen = first_seen(ready.withColumn("modified_epoch", epoch_seconds("polled_gmt")), order)
     if stored is not None:
         chosen = chosen.join(stored.select("hash_row"), "hash_row", "left_anti")
+    chosen = with_headers(chosen.drop("modified_epoch"), records, extra_columns)
     return with_item_state(chosen, item_states, groups, one_row_per_version=True).select(
         *SNAPSHOT_COLUMNS, *extra_columns
     )

@@ -7,6 +7,8 @@ iterations, and convergence is tested with one small action at those points.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +55,6 @@ def pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tolerance: float = 1e-13,
-    max_iterations: int = 400,
     check_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly: ``(node, rank)``, ranks summing to 1.
@@ -62,7 +63,8 @@ def pagerank(
     vector is proportional to the solution of ``x = (1 - d)/N + d * P^T x``
     where dangling nodes have no transitions.  That iteration needs no global
     aggregate per step (one join and one aggregate), and the ranks are ``x``
-    normalised to sum 1 at the end.
+    normalised to sum 1 at the end.  Every step shrinks the error by the damping
+    factor, and steps go on until the ranks no longer change.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("d"), F.col(weight).cast("double").alias("w"))
@@ -78,7 +80,7 @@ def pagerank(
     )
     base = (1.0 - damping) / n
     x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
-    for iteration in range(1, max_iterations + 1):
+    for iteration in count(1):
         step = (
             transitions.join(x.withColumnRenamed("node", "s"), "s")
             .groupBy(F.col("d").alias("node"))

@@ -16,7 +16,7 @@ def parsed_feed(feed: DataFrame) -> DataFrame:
     field 2 (null when the line has no tab); later fields are discarded.
     Fields are kept exactly, spaces and case included.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split(text, "\t")
     records = feed.select("line_no", "line", text.alias("_text"), fields.alias("_f")).where(F.col("_text") != "")
     first_of_code = Window.partitionBy("code").orderBy("line_no")

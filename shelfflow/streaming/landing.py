@@ -22,7 +22,7 @@ from shelfflow.session import checkpoint_root
 from shelfflow.sources.store import path_exists, replace_table
 
 # Files older than this are still read: polls can land long after they ran.
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "10000000d"
 # Buckets of the per-hold deletion state; a batch rewrites only the buckets it touches.
 STATE_BUCKETS = 64
 
