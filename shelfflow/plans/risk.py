@@ -6,15 +6,15 @@ that last sighting was at or after its not-wanted-after date (it expired on
 the shelf), and collected otherwise.  Holds still on the shelf have no
 outcome yet.
 
-Each hold is scored with an empirical-Bayes rate: the patron's no-show rate
-over their *other* decided holds, shrunk toward the pickup location's rate
-over its other decided holds, itself shrunk toward the overall rate.  Leaving
-the hold's own outcome out makes every score a held-out prediction.
+Each hold is scored with an empirical-Bayes rate over the holds that had left
+before it became ready: the patron's no-show rate, shrunk toward the pickup
+location's rate, itself shrunk toward the overall rate.  So a score never
+depends on the hold's own outcome or on anything later.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfflow.plans.history import next_complete_poll
@@ -35,16 +35,17 @@ def hold_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(ids.withColumnRenamed("id", "patron_record_id"), "patron_record_id", "left_semi")
     )
     last = ready.groupBy(F.col("id").alias("hold_id")).agg(
-        F.max(F.struct("polled_gmt", "poll_id", "patron_record_id", "pickup_location_code", "expires_gmt")).alias("_l")
+        F.max(F.struct("polled_gmt", "poll_id", "patron_record_id", "pickup_location_code", "expires_gmt")).alias("_l"),
+        F.min("polled_gmt").alias("first_ready_gmt"),
     ).select(
         "hold_id",
+        "first_ready_gmt",
         F.col("_l.patron_record_id").alias("patron_record_id"),
         F.col("_l.pickup_location_code").alias("pickup_location_code"),
         F.col("_l.polled_gmt").alias("last_ready_gmt"),
         F.col("_l.expires_gmt").alias("expires_gmt"),
     )
-    # Distinct last-sighting times are poll times: bounded by the poll log.
-    departures = F.broadcast(next_complete_poll(last.select(F.col("last_ready_gmt").alias("t")), t.poll_runs))
+    departures = next_complete_poll(last.select(F.col("last_ready_gmt").alias("t")), t.poll_runs)
     expired = F.col("expires_gmt").isNotNull() & (F.col("last_ready_gmt") >= F.col("expires_gmt"))
     return last.join(departures, last["last_ready_gmt"] == departures["t"], "left").select(
         "hold_id",
@@ -52,33 +53,47 @@ def hold_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         "pickup_location_code",
         "last_ready_gmt",
         "expires_gmt",
+        "first_ready_gmt",
+        F.col("next_start").alias("left_gmt"),
         F.when(F.col("next_start").isNull(), F.lit(None)).otherwise(expired.cast("int")).alias("no_show"),
     )
 
 
+def with_earlier_outcomes(holds: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add ``<name>_n`` and ``<name>_k``: decided holds and no-shows of the same ``keys`` before each hold.
+
+    Both kinds of time are poll times, so counts per key and time come first and
+    the window holds at most one row per key and poll, however many holds a key has.
+    """
+    left = holds.where(F.col("left_gmt").isNotNull()).select(*keys, F.col("left_gmt").alias("t"), "no_show")
+    ready = holds.select(*keys, F.col("first_ready_gmt").alias("t"), F.lit(None).cast("int").alias("no_show"))
+    earlier = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (
+        left.unionByName(ready)
+        .groupBy(*keys, "t")
+        .agg(F.count("no_show").alias("n"), F.sum("no_show").alias("k"))
+        .select(
+            *[F.col(c).alias(f"_{c}") for c in keys],
+            F.col("t").alias("_t"),
+            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(f"{name}_n"),
+            F.coalesce(F.sum("k").over(earlier), F.lit(0)).alias(f"{name}_k"),
+        )
+    )
+    same = F.col("first_ready_gmt") == F.col("_t")
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return holds.join(counts, same).drop("_t", *[f"_{c}" for c in keys])
+
+
 def no_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk score in [0, 1] for every hold seen ready, with its outcome where known."""
     holds = hold_outcomes(spark, data_dir)
-    decided = F.col("no_show").isNotNull().cast("long")
-    outcome = F.coalesce(F.col("no_show"), F.lit(0)).cast("long")
-    overall = holds.select((F.sum(outcome) / F.greatest(F.sum(decided), F.lit(1))).alias("r")).scalar()
-    by_patron = holds.groupBy("patron_record_id").agg(
-        F.sum(decided).alias("_p_n"), F.sum(outcome).alias("_p_k")
-    )
-    by_location = holds.groupBy("pickup_location_code").agg(
-        F.sum(decided).alias("_l_n"), F.sum(outcome).alias("_l_k")
-    )
-    own_n = decided
-    own_k = outcome
-    # The location table has one row per pickup code, a bounded set.
-    scored = holds.join(by_patron, "patron_record_id").join(
-        F.broadcast(by_location), holds["pickup_location_code"].eqNullSafe(by_location["pickup_location_code"])
-    ).drop(by_location["pickup_location_code"])
-    location_rate = (F.col("_l_k") - own_k + F.lit(LOCATION_PRIOR) * overall) / (
-        F.col("_l_n") - own_n + F.lit(LOCATION_PRIOR)
-    )
-    risk = (F.col("_p_k") - own_k + F.lit(PATRON_PRIOR) * location_rate) / (F.col("_p_n") - own_n + F.lit(PATRON_PRIOR))
-    return scored.select(
+    for keys, name in (([], "all"), (["pickup_location_code"], "location"), (["patron_record_id"], "patron")):
+        holds = with_earlier_outcomes(holds, keys, name)
+    overall = F.coalesce(F.try_divide("all_k", "all_n"), F.lit(0.0))
+    location = (F.col("location_k") + LOCATION_PRIOR * overall) / (F.col("location_n") + LOCATION_PRIOR)
+    risk = (F.col("patron_k") + PATRON_PRIOR * location) / (F.col("patron_n") + PATRON_PRIOR)
+    return holds.select(
         "hold_id",
         "patron_record_id",
         "pickup_location_code",

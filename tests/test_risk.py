@@ -14,24 +14,20 @@ def test_risk_matches_brute_force(spark, small_dir):
     starts = sorted(runs[runs.status == "complete"].started_gmt)
     ready = snaps[snaps.status.isin(["i", "j", "b"]) & snaps.record_id.isin(meta) & snaps.patron_record_id.isin(meta)]
     last = ready.sort_values(["id", "polled_gmt", "poll_id"]).groupby("id").tail(1)
-    rows = []
+    first = ready.groupby("id").polled_gmt.min()
+    holds = []
     for r in last.itertuples():
-        left = any(s > r.polled_gmt for s in starts)
-        no_show = None
-        if left:
-            no_show = int(pd.notna(r.expires_gmt) and r.polled_gmt >= r.expires_gmt)
-        rows.append((r.id, r.patron_record_id, r.pickup_location_code, no_show))
-    holds = pd.DataFrame(rows, columns=["hold_id", "patron", "pickup", "no_show"])
-    holds["pickup"] = holds.pickup.fillna("\0null")
-    holds["n"] = holds.no_show.notna().astype(int)
-    holds["k"] = holds.no_show.fillna(0).astype(int)
-    overall = holds.k.sum() / max(holds.n.sum(), 1)
-    p = holds.groupby("patron")[["n", "k"]].sum()
-    loc = holds.groupby("pickup")[["n", "k"]].sum()
+        left = min((s for s in starts if s > r.polled_gmt), default=None)
+        no_show = int(pd.notna(r.expires_gmt) and r.polled_gmt >= r.expires_gmt)
+        holds.append((r.id, r.patron_record_id, r.pickup_location_code, first[r.id], left, no_show))
     want = {}
-    for h in holds.itertuples():
-        lr = (loc.k[h.pickup] - h.k + LOCATION_PRIOR * overall) / (loc.n[h.pickup] - h.n + LOCATION_PRIOR)
-        want[h.hold_id] = (p.k[h.patron] - h.k + PATRON_PRIOR * lr) / (p.n[h.patron] - h.n + PATRON_PRIOR)
+    for hold, patron, pickup, ready_at, _, _ in holds:
+        before = [h for h in holds if h[4] is not None and h[4] < ready_at]
+        here = [h[5] for h in before if h[2] == pickup]
+        own = [h[5] for h in before if h[1] == patron]
+        overall = sum(h[5] for h in before) / max(len(before), 1)
+        location = (sum(here) + LOCATION_PRIOR * overall) / (len(here) + LOCATION_PRIOR)
+        want[hold] = (sum(own) + PATRON_PRIOR * location) / (len(own) + PATRON_PRIOR)
     got = {r.hold_id: r.risk for r in no_show_risk(spark, small_dir).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
