@@ -1,7 +1,7 @@
 """Command line for scheduled runs: capture, rebuild, exports, lookup reload, streaming.
 
     python -m shelfflow.cli capture --landed /data/landed --history /data/history
-    python -m shelfflow.cli export-week --landed /data/landed --out /data/exports --run-date 2019-10-22
+    python -m shelfflow.cli export-week --landed /data/landed --history /data/history --out /data/exports --run-date 2019-10-22
     python -m shelfflow.cli export-flows --landed /data/landed --out /data/exports/data.csv --by name
     python -m shelfflow.cli reload-locations --feed /data/locations.tsv --lookup /data/locations
     python -m shelfflow.cli stream-capture --landing /data/landing --landed /data/landed --history /data/history
@@ -20,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from shelfflow.plans import exports, jobs
+from shelfflow.schemas import HISTORY
 from shelfflow.session import JOB_CONF
 from shelfflow.sources import locations
 from shelfflow.sources.tables import Landing
@@ -51,16 +52,19 @@ def _parser() -> argparse.ArgumentParser:
 
     w = sub.add_parser("export-week", help="write last week's named flow report as <label>-filled_holds.csv")
     w.add_argument("--landed", required=True)
+    w.add_argument("--history", help="report on this captured history instead of the landed polls")
     w.add_argument("--out", required=True)
     w.add_argument("--run-date", default=dt.date.today().isoformat())
     w.add_argument("--tz", default="UTC")
 
     b = sub.add_parser("export-weeks", help="write one named flow report per ISO week of the history")
     b.add_argument("--landed", required=True)
+    b.add_argument("--history", help="report on this captured history instead of the landed polls")
     b.add_argument("--out", required=True)
 
     f = sub.add_parser("export-flows", help="write the all-time flow report as one CSV file")
     f.add_argument("--landed", required=True)
+    f.add_argument("--history", help="report on this captured history instead of the landed polls")
     f.add_argument("--out", required=True)
     f.add_argument("--by", choices=["code", "name"], default="name")
 
@@ -84,18 +88,23 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def export(args: argparse.Namespace, spark: SparkSession) -> dict:
+    history = spark.read.schema(HISTORY).parquet(args.history) if args.history else None
+    if args.command == "export-week":
+        return {"file": exports.export_last_week(spark, args.landed, args.out, args.run_date, args.tz, history)}
+    if args.command == "export-weeks":
+        return {"files": exports.export_weekly_backfill(spark, args.landed, args.out, history)}
+    write = exports.export_flow_by_name if args.by == "name" else exports.export_flow_by_code
+    return {"file": write(spark, args.landed, args.out, history)}
+
+
 def run(args: argparse.Namespace, spark: SparkSession) -> dict:
+    if args.command.startswith("export"):
+        return export(args, spark)
     if args.command == "capture":
         return {"appended": jobs.capture_landing(spark, args.landed, args.history, args.poll_id)}
     if args.command == "rebuild":
         return {"previous_kept_at": jobs.rebuild_history(spark, args.landed, args.history)}
-    if args.command == "export-week":
-        return {"file": exports.export_last_week(spark, args.landed, args.out, args.run_date, args.tz)}
-    if args.command == "export-weeks":
-        return {"files": exports.export_weekly_backfill(spark, args.landed, args.out)}
-    if args.command == "export-flows":
-        write = exports.export_flow_by_name if args.by == "name" else exports.export_flow_by_code
-        return {"file": write(spark, args.landed, args.out)}
     if args.command == "quarantine":
         clean, held = jobs.quarantine_snapshots(spark, args.landed, args.clean, args.quarantine)
         return {"clean": clean, "quarantined": held}
@@ -108,7 +117,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         checkpoint = args.checkpoint or f"{args.history.rstrip('/')}.stream-checkpoint"
         query = streams.start_capture_stream(
             spark, args.landing, args.history, t.record_metadata, t.item_states, t.statistic_groups,
-            checkpoint, once=args.once, interval=args.interval,
+            checkpoint, once=args.once, interval=args.interval, seed=t.hold_history,
         )
         query.awaitTermination()
         return {"history": args.history}

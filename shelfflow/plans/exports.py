@@ -1,4 +1,4 @@
-"""Scheduled CSV exports of the flow reports."""
+"""Scheduled CSV exports of the flow reports, over a written history if one is given."""
 
 from __future__ import annotations
 
@@ -22,22 +22,23 @@ from shelfflow.sources.exports import write_csv_per_group, write_single_csv
 EXPORT_SUFFIX = "-filled_holds.csv"
 
 
-def export_flow_by_code(spark: SparkSession, data_dir: str, target_file: str) -> str:
+def export_flow_by_code(spark: SparkSession, data_dir: str, target_file: str, history: DataFrame | None = None) -> str:
     """Write the all-time flow counts by code as one CSV file."""
-    return write_single_csv(flow_by_code(spark, data_dir), target_file)
+    return write_single_csv(flow_by_code(spark, data_dir, history), target_file)
 
 
-def export_flow_by_name(spark: SparkSession, data_dir: str, target_file: str) -> str:
+def export_flow_by_name(spark: SparkSession, data_dir: str, target_file: str, history: DataFrame | None = None) -> str:
     """Write the all-time flow counts by location name as one CSV file."""
-    return write_single_csv(flow_by_name(spark, data_dir), target_file)
+    return write_single_csv(flow_by_name(spark, data_dir, history), target_file)
 
 
 def export_last_week(
-    spark: SparkSession, data_dir: str, folder: str, run_date: dt.date | str, tz: str = "UTC"
+    spark: SparkSession, data_dir: str, folder: str, run_date: dt.date | str, tz: str = "UTC",
+    history: DataFrame | None = None,
 ) -> str:
     """The scheduled weekly export: ``<label>-filled_holds.csv`` for last week's number."""
     _, label = last_week_parameters(run_date)
-    rows = last_week_export(spark, data_dir, run_date=run_date, tz=tz)
+    rows = last_week_export(spark, data_dir, run_date=run_date, tz=tz, history=history)
     return write_single_csv(rows, os.path.join(folder, f"{label}{EXPORT_SUFFIX}"))
 
 
@@ -46,9 +47,11 @@ def weekly_exports_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_named_series(spark, data_dir)
 
 
-def export_weekly_backfill(spark: SparkSession, data_dir: str, folder: str) -> list[str]:
+def export_weekly_backfill(
+    spark: SparkSession, data_dir: str, folder: str, history: DataFrame | None = None
+) -> list[str]:
     """Write one ``YYYY-wWW-filled_holds.csv`` per ISO week of the history."""
-    series = weekly_named_series(spark, data_dir)
+    series = weekly_named_series(spark, data_dir, history)
     named = series.withColumn(
         "_file",
         F.concat(

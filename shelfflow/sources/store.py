@@ -11,6 +11,7 @@ import time
 import uuid
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,10 +26,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def replace_table(df: DataFrame, path: str) -> str | None:
+def replace_table(df: DataFrame, path: str, keep_previous: bool = True) -> str | None:
     """Write ``df`` as a Parquet table at ``path``, swapping it in only when complete.
 
     Returns the name the previous table was kept under, or None if there was none.
+    A caller that wrote the previous table itself can let it go with ``keep_previous=False``.
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
@@ -41,22 +43,37 @@ def replace_table(df: DataFrame, path: str) -> str | None:
             raise OSError(f"could not move {path} aside")
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
         raise OSError(f"could not move the new table into {path}")
+    if kept and not keep_previous:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(kept), True)
+        return None
     return kept
 
 
 @contextmanager
-def single_writer(spark: SparkSession, table_path: str):
+def single_writer(spark: SparkSession, table_path: str, wait_seconds: float = 0):
     """Hold an exclusive lock file beside ``table_path`` while writing to it.
 
-    Creating the lock fails if another writer holds it.  The lock is removed
-    on exit, since this run created it.
+    If another writer holds it, this waits up to ``wait_seconds`` and then fails,
+    naming the application in the lock.  The lock is removed on exit, since this
+    run created it; a killed job leaves its lock, to be deleted by hand.
     """
     fs, _, jvm = _fs(spark, table_path)
     lock = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}.writer-lock")
-    try:
-        stream = fs.create(lock, False)
-    except Exception as exc:
-        raise RuntimeError(f"another writer holds {table_path}") from exc
+    give_up = time.monotonic() + wait_seconds
+    while True:
+        try:
+            stream = fs.create(lock, False)
+            break
+        except Py4JJavaError as error:
+            if not fs.exists(lock):
+                raise
+            if time.monotonic() >= give_up:
+                owner = spark.read.text(lock.toString()).first()
+                raise RuntimeError(
+                    f"{owner.value if owner else 'another writer'} holds {table_path}; if it has ended, delete {lock}"
+                ) from error
+            time.sleep(min(5.0, max(0.1, wait_seconds / 10)))
+    stream.writeBytes(f"application {spark.sparkContext.applicationId}")
     stream.close()
     try:
         yield

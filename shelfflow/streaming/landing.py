@@ -19,12 +19,14 @@ from shelfflow.operators.versions import latest_version
 from shelfflow.plans.history import next_complete_poll
 from shelfflow.schemas import HISTORY, HISTORY_COLUMNS, HOLD_SNAPSHOTS
 from shelfflow.session import checkpoint_root
-from shelfflow.sources.store import path_exists, replace_table
+from shelfflow.sources.store import path_exists, replace_table, single_writer
 
 # Files older than this are still read: polls can land long after they ran.
 MAX_FILE_AGE = "10000000d"
 # Buckets of the per-hold deletion state; a batch rewrites only the buckets it touches.
 STATE_BUCKETS = 64
+# A micro-batch waits this long for another writer of the same history.
+WRITER_WAIT_SECONDS = 1800
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -50,6 +52,16 @@ def ensure_history(spark: SparkSession, history_path: str, seed: DataFrame | Non
     initial.write.parquet(history_path)
 
 
+def unseen_in_batch(
+    batch: DataFrame, history_path: str, records: DataFrame, item_states: DataFrame, groups: DataFrame
+) -> DataFrame:
+    """History rows for the batch's hold versions that the history lacks, materialised once."""
+    stored = batch.sparkSession.read.schema(HISTORY).parquet(history_path).select("hash_row")
+    order = ("landed_gmt", "poll_id")
+    versions = first_seen_versions(batch, records, item_states, groups, order, ("landed_gmt",), stored)
+    return conform_history(versions).checkpoint()
+
+
 def fold_into_history(
     batch: DataFrame, history_path: str, records: DataFrame, item_states: DataFrame, groups: DataFrame
 ) -> None:
@@ -62,12 +74,8 @@ def fold_into_history(
     the table it appends to.
     """
     spark = batch.sparkSession
-    stored = spark.read.schema(HISTORY).parquet(history_path).select("hash_row")
-    unseen = first_seen_versions(
-        batch, records, item_states, groups, order=("landed_gmt", "poll_id"), extra_columns=("landed_gmt",),
-        stored=stored,
-    ).checkpoint()
-    conform_history(unseen).write.mode("append").parquet(history_path)
+    with single_writer(spark, history_path, WRITER_WAIT_SECONDS):
+        unseen_in_batch(batch, history_path, records, item_states, groups).write.mode("append").parquet(history_path)
 
 
 def start_capture_stream(
@@ -81,9 +89,13 @@ def start_capture_stream(
     once: bool = True,
     interval: str = "5 minutes",
     files_per_batch: int | None = None,
+    seed: DataFrame | None = None,
 ):
-    """Keep the history current as polls land; returns the running query."""
-    ensure_history(spark, history_path)
+    """Keep the history current as polls land; returns the running query.
+
+    A history that does not exist yet starts with the rows of ``seed``.
+    """
+    ensure_history(spark, history_path, seed)
     return _start(
         landed_stream(spark, landing_dir, files_per_batch),
         lambda batch, _id: fold_into_history(batch, history_path, records, item_states, groups),
@@ -95,6 +107,10 @@ def start_capture_stream(
 
 LATEST_STATE_COLUMNS = ["hold_id", "hash_row", "modified_epoch", "s_location_code", "pickup_location_code"]
 FLOW_COLUMNS = ["s_location_code", "pickup_location_code", "counted"]
+# Written state is read with these schemas, so that it may be empty.
+LATEST_STATE = "hold_id long, hash_row string, modified_epoch long, s_location_code string, pickup_location_code string, bucket int"
+PARTIAL_FLOWS = "s_location_code string, pickup_location_code string, counted long, latest_rows long, bucket int"
+DEPARTURES = "hold_id long, last_seen timestamp, deleted_epoch long, bucket int"
 
 
 def _partial_flows(latest: DataFrame) -> DataFrame:
@@ -114,7 +130,7 @@ def seed_flow_state(history: DataFrame, state_path: str, partials_path: str) ->
 def flow_report(spark: SparkSession, partials_path: str) -> DataFrame:
     """The all-time flow report by code: the per-bucket counts summed per pair."""
     return (
-        spark.read.parquet(partials_path)
+        spark.read.schema(PARTIAL_FLOWS).parquet(partials_path)
         .groupBy("s_location_code", "pickup_location_code")
         .agg(F.sum("counted").cast("long").alias("counted"), F.sum("latest_rows").alias("_rows"))
         .where(F.col("_rows") > 0)
@@ -131,6 +147,7 @@ def fold_flows(
     records: DataFrame,
     item_states: DataFrame,
     groups: DataFrame,
+    keep_previous: bool = True,
 ) -> None:
     """Fold a batch into the history and update the flow report incrementally.
 
@@ -141,17 +158,11 @@ def fold_flows(
     failure at any step recomputes the same unseen versions and the same state.
     """
     spark = batch.sparkSession
-    stored = spark.read.schema(HISTORY).parquet(history_path).select("hash_row")
-    unseen = conform_history(
-        first_seen_versions(
-            batch, records, item_states, groups, order=("landed_gmt", "poll_id"), extra_columns=("landed_gmt",),
-            stored=stored,
-        )
-    ).checkpoint()
+    unseen = unseen_in_batch(batch, history_path, records, item_states, groups)
     touched = unseen.select(*LATEST_STATE_COLUMNS).withColumn("bucket", _bucket())
     buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
     if buckets:
-        current = spark.read.parquet(state_path).where(F.col("bucket").isin(buckets))
+        current = spark.read.schema(LATEST_STATE).parquet(state_path).where(F.col("bucket").isin(buckets))
         rebuilt = (
             latest_version(current.unionByName(touched).dropDuplicates(["hash_row"]))
             .select(*LATEST_STATE_COLUMNS, "bucket")
@@ -159,7 +170,7 @@ def fold_flows(
         )
         _overwrite_partitions(rebuilt, state_path, "bucket")
         _overwrite_partitions(_partial_flows(rebuilt), partials_path, "bucket")
-    replace_table(flow_report(spark, partials_path).coalesce(1), report_path)
+    replace_table(flow_report(spark, partials_path).coalesce(1), report_path, keep_previous)
     unseen.write.mode("append").parquet(history_path)
 
 
@@ -187,8 +198,16 @@ def start_flow_stream(
     if not path_exists(spark, state_path):
         seed_flow_state(spark.read.schema(HISTORY).parquet(history_path), state_path, partials_path)
 
-    def fold(batch: DataFrame, _id: int) -> None:
-        fold_flows(batch, history_path, state_path, partials_path, report_path, records, item_states, groups)
+    written: list[int] = []
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        # Only a report from before this run is kept when a new one replaces it.
+        with single_writer(spark, history_path, WRITER_WAIT_SECONDS):
+            fold_flows(
+                batch, history_path, state_path, partials_path, report_path, records, item_states, groups,
+                keep_previous=not written,
+            )
+        written[:] = [batch_id]
 
     return _start(landed_stream(spark, landing_dir, files_per_batch), fold, checkpoint, once, interval)
 
@@ -289,14 +308,15 @@ def fold_departures(
     buckets = [r.bucket for r in seen.select("bucket").distinct().collect()]
     if not buckets:
         return
-    stored = spark.read.parquet(state_path).where(F.col("bucket").isin(buckets)).select("hold_id", "last_seen", "bucket")
+    stored = spark.read.schema(DEPARTURES).parquet(state_path).where(F.col("bucket").isin(buckets))
     merged = (
-        stored.unionByName(seen)
+        stored.select("hold_id", "last_seen", "bucket").unionByName(seen)
         .groupBy("hold_id", "bucket")
         .agg(F.max("last_seen").alias("last_seen"))
         .checkpoint()
     )
-    departures = F.broadcast(next_complete_poll(merged.select(F.col("last_seen").alias("t")).where(F.col("t").isNotNull()), poll_runs))
+    sighted = merged.select(F.col("last_seen").alias("t")).where(F.col("t").isNotNull())
+    departures = next_complete_poll(sighted, poll_runs)
     first_complete = poll_runs.where(F.col("status") == "complete").select(F.min("started_gmt")).scalar()
     state = merged.join(departures, merged["last_seen"] == departures["t"], "left").select(
         "hold_id",
@@ -338,7 +358,7 @@ def start_departure_stream(
 def departures(spark: SparkSession, state_path: str) -> DataFrame:
     """The departures recorded so far: holds with a departure time."""
     return (
-        spark.read.parquet(state_path)
+        spark.read.schema(DEPARTURES).parquet(state_path)
         .where(F.col("deleted_epoch").isNotNull())
         .select("hold_id", F.col("deleted_epoch").cast("long").alias("deleted_epoch"))
     )

@@ -16,3 +16,17 @@ def test_capture_twice_then_export(spark, small_dir, scratch):
     assert os.path.basename(out["file"]) == "2019-w43-filled_holds.csv"
     flows = main(["export-flows", "--landed", small_dir, "--out", os.path.join(scratch, "data.csv"), "--by", "code"], spark)
     assert os.path.exists(flows["file"])
+
+
+def test_exports_from_a_written_history_agree(spark, small_dir, scratch):
+    history = os.path.join(scratch, "history")
+    main(["capture", "--landed", small_dir, "--history", history], spark)
+    lookups = os.path.join(scratch, "lookups")
+    os.makedirs(lookups)
+    # This folder holds no landed polls, only the names of locations.
+    spark.read.parquet(f"{small_dir}/locations.parquet").write.parquet(f"{lookups}/locations.parquet")
+    files = [os.path.join(scratch, name) for name in ("landed.csv", "stored.csv")]
+    main(["export-flows", "--landed", small_dir, "--out", files[0]], spark)
+    main(["export-flows", "--landed", lookups, "--history", history, "--out", files[1]], spark)
+    landed, stored = (sorted(open(f, encoding="utf-8").readlines()) for f in files)
+    assert len(landed) > 1 and landed == stored
