@@ -51,46 +51,3 @@ def asof_states(
         .where(F.col("_side") == 1)
         .select(F.col("_k").alias(key), F.col("_t").alias(probe_time), F.col("_found").alias("state"))
     )
-
-
-def asof_attach(
-    rows: DataFrame,
-    states: DataFrame,
-    key: str,
-    probe_time: str,
-    state_time: str,
-    value_columns: list[str],
-    out: str = "state",
-) -> DataFrame:
-    """``rows`` with a struct column ``out``: the state of their key at or before ``probe_time``.
-
-    The rows themselves ride through the ordered window, so ``rows`` is
-    computed once and never joined back.  Use it when ``rows`` has few rows
-    per key (such as one row per distinct version); for raw sightings, where
-    one key can hold a large share of all rows, use ``asof_states``.
-    """
-    state_struct = F.struct(*[F.col(c) for c in value_columns])
-    state_type = states.select(state_struct.alias("s")).schema["s"].dataType
-    row_fields = rows.schema.fields
-    probe_side = rows.select(
-        *[F.col(f.name) for f in row_fields],
-        F.col(key).alias("_k"),
-        F.col(probe_time).alias("_t"),
-        F.lit(1).alias("_side"),
-        F.lit(None).cast(state_type).alias("_state"),
-    )
-    state_side = states.where(F.col(key).isNotNull() & F.col(state_time).isNotNull()).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in row_fields],
-        F.col(key).alias("_k"),
-        F.col(state_time).alias("_t"),
-        F.lit(0).alias("_side"),
-        state_struct.alias("_state"),
-    )
-    w = Window.partitionBy("_k").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = F.when(F.col("_k").isNotNull() & F.col("_t").isNotNull(), F.last("_state", ignorenulls=True).over(w))
-    return (
-        probe_side.unionByName(state_side)
-        .withColumn(out, found)
-        .where(F.col("_side") == 1)
-        .drop("_k", "_t", "_side", "_state")
-    )

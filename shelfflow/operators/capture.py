@@ -8,7 +8,7 @@ The capture is four DataFrame steps:
    It is a ``min`` over a struct led by the ordering columns, so copies of a
    version seen in thousands of polls collapse map-side before any shuffle.
 3. ``with_item_state``: the chosen rows get the item's state at poll time and
-   its check-in location; only one row per version takes the as-of join.
+   its check-in location, looked up once per item and poll time.
 4. Fingerprints absent from the stored history are added; a stored
    fingerprint is never updated, so a hold that goes A, B, A keeps B as latest.
 """
@@ -24,8 +24,7 @@ from shelfflow.functions.expressions import (
     local_hold_id,
     row_fingerprint,
 )
-from shelfflow.operators.asof import asof_attach, asof_states
-from shelfflow.operators.lookup import checked_broadcast
+from shelfflow.operators.asof import asof_states
 from shelfflow.schemas import CAPTURED_COLUMNS, HISTORY, HISTORY_COLUMNS, READY_STATUSES
 
 ITEM_STATE_COLUMNS = ["location_code", "agency_code_num", "checkin_statistics_group_code_num"]
@@ -91,24 +90,14 @@ def with_headers(ready: DataFrame, records: DataFrame, extra_columns: tuple[str,
     )
 
 
-def with_item_state(
-    rows: DataFrame, item_states: DataFrame, groups: DataFrame, one_row_per_version: bool = False
-) -> DataFrame:
+def with_item_state(rows: DataFrame, item_states: DataFrame, groups: DataFrame) -> DataFrame:
     """Attach the item's state at poll time and its check-in location, for item records only.
 
     The state is the item's row with the latest ``updated_gmt`` not after the
     poll; the check-in location is that state's statistics group's location.
-    Rows that are one per version ride through the as-of window directly;
-    raw sightings look up their distinct (item, poll time) pairs and join back.
+    Only distinct (item, poll time) pairs go through the as-of window, so an
+    item with a large share of all holds brings no more than one row per poll.
     """
-    if one_row_per_version:
-        attached = asof_attach(
-            rows, item_states, "record_id", "_polled_gmt", "updated_gmt", ITEM_STATE_COLUMNS, out="_state_any"
-        )
-        with_items = attached.withColumn(
-            "state", F.when(F.col("record_type_code") == F.lit("i"), F.col("_state_any"))
-        ).drop("_state_any")
-        return _with_group(with_items, groups)
     items_at_poll = asof_states(
         rows.where(F.col("record_type_code") == "i"),
         item_states,
@@ -128,9 +117,7 @@ def with_item_state(
 
 
 def _with_group(with_items: DataFrame, groups: DataFrame) -> DataFrame:
-    group_lookup = checked_broadcast(
-        groups.select(F.col("code").alias("_g_code"), F.col("location_code").alias("s_location_code"))
-    )
+    group_lookup = groups.select(F.col("code").alias("_g_code"), F.col("location_code").alias("s_location_code"))
     return (
         with_items.join(
             group_lookup, F.col("state.checkin_statistics_group_code_num") == group_lookup["_g_code"], "left"
@@ -186,9 +173,7 @@ def first_seen_versions(
     if stored is not None:
         chosen = chosen.join(stored.select("hash_row"), "hash_row", "left_anti")
     chosen = with_headers(chosen.drop("modified_epoch"), records, extra_columns)
-    return with_item_state(chosen, item_states, groups, one_row_per_version=True).select(
-        *SNAPSHOT_COLUMNS, *extra_columns
-    )
+    return with_item_state(chosen, item_states, groups).select(*SNAPSHOT_COLUMNS, *extra_columns)
 
 
 def first_seen(rows: DataFrame, order: tuple[str, ...] = ("modified_epoch", "poll_id")) -> DataFrame:
@@ -220,18 +205,6 @@ def conform_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def unseen_versions(candidates: DataFrame, history: DataFrame) -> DataFrame:
-    """First-seen candidate versions whose fingerprint the history does not hold yet."""
-    versions = first_seen(candidates)
-    return versions.join(history.select("hash_row"), "hash_row", "left_anti")
-
-
-def capture(history: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The history after folding in ``candidates`` (ready rows with ``poll_id``)."""
-    new = conform_history(unseen_versions(candidates, history))
-    return history.select(*HISTORY_COLUMNS).unionByName(new)
-
-
 def capture_landed(
     history: DataFrame, snapshots: DataFrame, records: DataFrame, item_states: DataFrame, groups: DataFrame
 ) -> DataFrame:

@@ -1,54 +1,25 @@
-"""Small-table lookups joined with a size-checked broadcast.
-
-A lookup is broadcast only after counting that it has at most ``max_rows``
-rows; a larger one falls back to an ordinary shuffle join, so a lookup that
-unexpectedly grows cannot blow up executor memory.
-"""
+"""Lookups of names by code; Spark chooses how to join from the lookup's size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (locations, statistics groups, poll log) stay far below this.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-# Size checks already made in this process, keyed by plan and input files.  A
-# lookup that is replaced is written to new files, so it is checked again.
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count stops after ``max_rows + 1`` rows and runs once per lookup and
-    set of input files, not once per query that joins it.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
 
 def with_names(
     df: DataFrame,
     locations: DataFrame,
     columns: tuple[str, ...] = ("s_location_code", "pickup_location_code"),
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Replace each code column by the location name of exactly that code.
 
     A null code, a code missing from ``locations`` or a null name gives null.
     The columns keep their names.  ``locations`` must have unique codes.
     """
-    lookup = checked_broadcast(locations.select("code", "name"), max_rows)
     out = df
     for i, c in enumerate(columns):
         alias = f"_loc{i}"
-        named = lookup.select(F.col("code").alias(f"{alias}_code"), F.col("name").alias(f"{alias}_name"))
+        named = locations.select(F.col("code").alias(f"{alias}_code"), F.col("name").alias(f"{alias}_name"))
         out = (
             out.join(named, out[c] == named[f"{alias}_code"], "left")
             .withColumn(c, F.col(f"{alias}_name"))

@@ -14,7 +14,6 @@ from shelfflow.operators.capture import (
     ready_filter,
     ready_rows,
 )
-from shelfflow.operators.lookup import checked_broadcast
 from shelfflow.schemas import HOLD_SNAPSHOTS
 from shelfflow.sources.tables import Landing
 
@@ -78,9 +77,8 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_versions(spark: SparkSession, data_dir: str, poll_id: int) -> DataFrame:
     """Hold versions that one poll adds to the history built from all earlier polls.
 
-    Only the poll's own fingerprints are looked up in the earlier polls: those
-    are a bounded set (one poll's shelf), broadcast into a semi-join, so the
-    earlier polls are scanned and hashed but never shuffled.  Any earlier row
+    Only the poll's own fingerprints are looked up in the earlier polls, by a
+    semi-join that Spark broadcasts while one poll's shelf is small.  Any earlier row
     with the same fingerprint has the same record and patron, so it needs no
     metadata join of its own.
     """
@@ -94,14 +92,14 @@ def poll_versions(spark: SparkSession, data_dir: str, poll_id: int) -> DataFrame
         extra_columns=("polled_gmt",),
     ).dropDuplicates(["hash_row"])
     poll_time = snaps.where(F.col("poll_id") == poll_id).select(F.min("polled_gmt")).scalar()
-    poll_hashes = F.broadcast(this_poll.select("hash_row").distinct())
+    poll_hashes = this_poll.select("hash_row").distinct()
     earlier = (
         snaps.where(ready_filter() & (F.col("polled_gmt") < poll_time))
         .select(row_fingerprint().alias("hash_row"))
         .join(poll_hashes, "hash_row", "left_semi")
     )
     stored = t.hold_history.select("hash_row").join(poll_hashes, "hash_row", "left_semi")
-    seen = F.broadcast(earlier.unionByName(stored).distinct())
+    seen = earlier.unionByName(stored).distinct()
     return conform_history(this_poll.join(seen, "hash_row", "left_anti"))
 
 
@@ -134,7 +132,7 @@ def classified_rows(snapshots: DataFrame, poll_runs: DataFrame, records: DataFra
     """Distinct landed rows with ``copies`` and the array ``reasons`` that apply to them."""
     landed_columns = HOLD_SNAPSHOTS.fieldNames()
     distinct_rows = snapshots.groupBy(*landed_columns).agg(F.count(F.lit(1)).alias("copies"))
-    polls = checked_broadcast(poll_runs.select(F.col("poll_id").alias("_run_id"), F.col("status").alias("_run_status")))
+    polls = poll_runs.select(F.col("poll_id").alias("_run_id"), F.col("status").alias("_run_status"))
     known = records.select(F.col("id").alias("_known_id"))
     rec = known.withColumnRenamed("_known_id", "_rec_id")
     pat = known.withColumnRenamed("_known_id", "_pat_id")

@@ -205,11 +205,12 @@ def shelf_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Landing(spark, data_dir)
     sightings = (
         t.hold_snapshots.where(ready_filter())
-        .select(F.col("id").alias("hold_id"), "poll_id", F.col("polled_gmt").alias("t"))
+        .select(F.col("id").alias("hold_id"), "poll_id", "polled_gmt")
         .dropDuplicates(["hold_id", "poll_id"])
+        .join(t.poll_runs.groupBy("poll_id").agg(F.min("started_gmt").alias("started_gmt")), "poll_id", "left")
+        .select("hold_id", "poll_id", F.coalesce("started_gmt", "polled_gmt").alias("t"))
     )
-    # Poll times are a bounded set, so their complete-poll ordinals are broadcast.
-    ordinals = F.broadcast(complete_poll_ordinals(sightings, t.poll_runs))
+    ordinals = complete_poll_ordinals(sightings, t.poll_runs)
     w = Window.partitionBy("hold_id").orderBy("t", "poll_id")
     marked = (
         sightings.join(ordinals, "t")
