@@ -2,7 +2,7 @@
 
     python -m shelfflow.cli capture --landed /data/landed --history /data/history
     python -m shelfflow.cli export-week --landed /data/landed --history /data/history --out /data/exports --run-date 2019-10-22
-    python -m shelfflow.cli export-flows --landed /data/landed --out /data/exports/data.csv --by name
+    python -m shelfflow.cli export-flows --landed /data/landed --history /data/history --out /data/exports/data.csv --by name
     python -m shelfflow.cli reload-locations --feed /data/locations.tsv --lookup /data/locations
     python -m shelfflow.cli stream-capture --landing /data/landing --landed /data/landed --history /data/history
 
