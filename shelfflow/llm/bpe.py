@@ -3,7 +3,7 @@
 Texts are normalised and split into words as the vocabulary file asks.  A word's
 parts stand in one short array beside the ranks of their adjacent pairs; the
 lowest rank is found by scanning, its boundary goes, and the two ranks next to it
-are looked up again.
+are looked up again.  Long words, such as text without spaces, take a heap for the scan.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ WORDS = Split(Regex(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Encodings of this many different chunks and words are kept in a task's memory.
 CACHED_CHUNKS = 150_000
 CACHED_WORDS = 100_000
+# Scanning takes time with the square of a word's length; words of more bytes use a heap.
+LONGEST_SCANNED = 200
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -67,6 +70,8 @@ class WordEncoder:
         rank = self.ranks.get
         parts = [self.characters[b] for b in word.encode()]
         parts[-1] += WORD_END
+        if len(parts) > LONGEST_SCANNED:
+            return [self.ids[p] for p in self.merge_long_word(parts)]
         ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) != NEVER:
             i = ranks.index(least)
@@ -78,6 +83,26 @@ class WordEncoder:
                 ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
         return [self.ids[p] for p in parts]
 
+    def merge_long_word(self, parts: list[str | None]) -> list[str]:
+        """The same merges in the same order, with the adjacent ranks in a heap."""
+        n, rank = len(parts), self.ranks.get
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        heap = [(r, i, *pair) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank(pair)) is not None]
+        heapify(heap)
+        while heap:
+            _, i, left, right = heappop(heap)
+            j = after[i]
+            if parts[i] != left or j == n or parts[j] != right:
+                continue  # one of the two has been merged with another part
+            parts[i], parts[j] = left + right, None
+            after[i] = after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for a in (before[i], i):
+                if a >= 0 and after[a] < n and (r := rank(pair := (parts[a], parts[after[a]]))) is not None:
+                    heappush(heap, (r, a, *pair))
+        return [p for p in parts if p is not None]
+
     def encode_chunk(self, chunk: str) -> list[int]:
         """Ids of a piece of text that holds no special token."""
         # Letter by letter: no letter's lower case depends on its place in the word.

@@ -9,6 +9,7 @@ same or a higher priority is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -160,9 +161,15 @@ class LicenseScanner:
         ]
         found.sort(key=lambda d: (d[2].priority, d[0] - d[1], d[0]))
         kept: list[tuple[int, int, Rule]] = []
+        # The outermost intervals so far; both their starts and their ends rise.
+        starts: list[int] = []
+        ends: list[int] = []
         for start, end, rule in found:
-            if not any(a <= start and end <= b for a, b, _ in kept):
+            before = bisect_right(starts, start)
+            if not before or ends[before - 1] < end:
                 kept.append((start, end, rule))
+                inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+                starts[inside], ends[inside] = [start], [end]
         return sorted(kept, key=lambda d: d[0])
 
     def scan(self, text: bytes | None) -> dict:
@@ -176,11 +183,12 @@ class LicenseScanner:
         words = b" " + b" ".join(split) + b" "
         places, base = [], set()
         for phrase, label in self.phrases.items():
-            at = words.find(phrase)
+            word, last, at = 0, 0, words.find(phrase)
             while at >= 0:
-                places.append(words.count(b" ", 0, at))
+                word += words.count(b" ", last, at)
+                places.append(word)
                 base.add(label)
-                at = words.find(phrase, at + 1)
+                last, at = at, words.find(phrase, at + 1)
         labels = base | {rule.label for _, _, rule in self.detections(words)}
         families = {label.split("-")[0] for label in labels - {"reserved", "copyright", "spdx"}}
         return {

@@ -52,22 +52,30 @@ def _document_keys(min_chars: int):
 def _bits(keys: list[bytes], n_bits: int) -> np.ndarray:
     """Filter positions of concatenated 16-byte digests: one row per digest."""
     halves = np.frombuffer(b"".join(keys), dtype="<u8").reshape(-1, PROBES)
-    return halves & np.uint64(n_bits - 1)
+    return (halves & np.uint64(n_bits - 1)).astype(np.int64)
+
+
+def _holds(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which rows of places have all their bits set."""
+    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).all(axis=1)
+
+
+def _set(bits: np.ndarray, places: np.ndarray) -> None:
+    np.bitwise_or.at(bits, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
 
 
 def _fill(n_bits: int):
     """Each task's pair of filters, cut into slices."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, again = np.zeros(n_bits, bool), np.zeros(n_bits, bool)
+        once, again = np.zeros(n_bits // 8, np.uint8), np.zeros(n_bits // 8, np.uint8)
         for batch in batches:
             for keys in batch.column("keys").to_pylist():
-                bits = _bits([keys], n_bits)
-                seen = once[bits].all(axis=1)
-                again[bits[seen]] = True
-                once[bits[~seen]] = True
-        size = n_bits // SLICES
-        cut = lambda bits: [np.packbits(bits[k * size : (k + 1) * size]).tobytes() for k in range(SLICES)]
+                places = _bits([keys], n_bits)
+                seen = _holds(once, places)
+                _set(again, places[seen])
+                _set(once, places[~seen])
+        cut = lambda bits: [part.tobytes() for part in bits.reshape(SLICES, -1)]
         yield pa.record_batch(
             {"slice": pa.array(range(SLICES), pa.int32()), "once": pa.array(cut(once)), "again": pa.array(cut(again))}
         )
@@ -98,8 +106,7 @@ def _suspects(again: np.ndarray, n_bits: int):
         for batch in batches:
             keys = batch.column("keys").to_pylist()
             counts = [len(k) // 16 for k in keys]
-            bits = _bits(keys, n_bits).astype(np.int64)
-            held = (again[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1).all(axis=1)
+            held = _holds(again, _bits(keys, n_bits))
             flat = np.frombuffer(b"".join(keys), dtype="V16")[held]
             docs = pa.array(np.repeat(np.arange(len(keys)), counts)[held])
             yield pa.record_batch({"doc_id": batch.column("doc_id").take(docs), "key": pa.array(flat.tolist(), pa.binary())})

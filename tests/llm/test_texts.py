@@ -34,6 +34,14 @@ def test_encoder_equals_the_library(text):
     assert decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_words_equal_the_library():
+    rng = np.random.default_rng(2)
+    letters = "".join(map(chr, rng.integers(97, 123, 5000)))
+    for text in (letters, "ab" * 4000, "漢字" * 3000, "the" * 100_000):
+        ids = library_encoder().encode(text, add_special_tokens=False).ids
+        assert bpe.shared_encoder(bpe.vocabulary()).encode(text) == ids
+
+
 @settings(max_examples=200, deadline=None)
 @given(TEXTS)
 def test_prefix_counts_equal_the_library(text):
@@ -67,6 +75,25 @@ def test_license_rules():
     assert len(licenses.signature_rules()) > 200
 
 
+def test_overlapping_detections_equal_a_check_of_all_pairs():
+    scanner = licenses.LicenseScanner()
+    rng = np.random.default_rng(4)
+    some = ["gnu", "lesser", "general", "public", "license", "version", "2", "or", "later", "cc", "by", "sa", "4", "0", "mit", "apache"]
+    words = (" " + " ".join(rng.choice(some, 30_000)) + " gnu general public license version 2 or later ").encode()
+    found = [
+        (m.start(), m.end(), rule) for rules in scanner.rules.values() for rule in rules for m in rule.pattern.finditer(words)
+    ]
+    held = lambda d, by: by[0] <= d[0] and d[1] <= by[1] and (by[2].priority, by[0] - by[1]) < (d[2].priority, d[0] - d[1])
+    # Only detections that start close by can hold one another.
+    near: dict[int, list] = {}
+    for d in found:
+        for block in {d[0] // 100, d[1] // 100}:
+            near.setdefault(block, []).append(d)
+    # A dropped detection lies inside one that is kept, so any holder will do.
+    want = {d[:2] for d in found if not any(held(d, by) for by in near[d[0] // 100])}
+    assert {d[:2] for d in scanner.detections(words)} == want
+
+
 def test_thresholds_keep_every_close_pair():
     cost, thresholds = simhash.allocate_thresholds([[0, 5, 50, 500], [0, 1, 2, 3], [0, 5, 50, 500]], 2)
     assert sum(thresholds) == 0 and thresholds == [-1, 2, -1] or Counter(thresholds)[-1] >= 1
