@@ -30,12 +30,18 @@ NEVER = 1 << 60
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 # Beyond ASCII, the tokenizer library's own tables say what a letter or a digit is.
 WORDS = Split(Regex(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"), "removed", invert=True)
+# Latin letters with accents are letters in every version of those tables.
+COMMON_LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u017f]+")
 # Encodings of this many different chunks and words are kept in a task's memory.
-CACHED_CHUNKS = 150_000
+CACHED_CHUNKS = 300_000
 CACHED_WORDS = 100_000
 # Scanning takes time with the square of a word's length; words of more bytes use a heap.
 LONGEST_SCANNED = 200
 
+# Number of ids, the ids in decimal joined by spaces, and the decoded tokens.
+Written = tuple[int, str, str]
+NOTHING: Written = (0, "", "")
+
 
 def vocabulary(path: str | None = None) -> str:
     """A tokenizer file's content; by default word_bpe_49k.json in TOKENIZER_DIR."""
@@ -62,20 +68,21 @@ class WordEncoder:
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.characters = byte_characters()
-        self.word = lru_cache(CACHED_WORDS)(self.encode_word)
-        self.known: dict[str, tuple[int, str, str]] = {}
+        self.word = lru_cache(CACHED_WORDS)(self.written_word)
+        self.known: dict[str, Written] = {"": NOTHING}
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word: merge the adjacent pair of lowest rank until none can be merged."""
         rank = self.ranks.get
-        parts = [self.characters[b] for b in word.encode()]
+        plain = word.isascii() and word.isalpha()
+        parts = list(word) if plain else [self.characters[b] for b in word.encode()]
         parts[-1] += WORD_END
         if len(parts) > LONGEST_SCANNED:
             return [self.ids[p] for p in self.merge_long_word(parts)]
         ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) != NEVER:
             i = ranks.index(least)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            parts[i] += parts.pop(i + 1)
             del ranks[i]
             if i:
                 ranks[i - 1] = rank((parts[i - 1], parts[i]), NEVER)
@@ -103,48 +110,56 @@ class WordEncoder:
                     heappush(heap, (r, a, *pair))
         return [p for p in parts if p is not None]
 
-    def encode_chunk(self, chunk: str) -> list[int]:
-        """Ids of a piece of text that holds no special token."""
-        # Letter by letter: no letter's lower case depends on its place in the word.
-        if chunk.isascii():
-            lower = chunk.lower()
-            words = [lower] if lower.isalpha() else ASCII_WORDS.findall(lower)
-        else:
-            lower = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
-            words = [word for word, _ in WORDS.pre_tokenize_str(lower)]
-        return [i for word in words for i in self.word(word)]
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text; special tokens written in it count as such."""
-        parts = self.at_special.split(text)
-        return [i for k, part in enumerate(parts) for i in ([self.special[part]] if k % 2 else self.encode_chunk(part))]
-
     def decode(self, ids: list[int]) -> str:
         """The tokens of ``ids`` as the vocabulary writes them, joined by spaces."""
-        return " ".join(self.tokens[i] for i in ids)
-
-    def written(self, chunk: str) -> tuple[int, str, str]:
-        """Number of ids, the ids in decimal, and the decoded tokens of a chunk without spaces."""
-        found = self.known.get(chunk)
-        if found is None:
-            ids = self.encode(chunk)
-            found = len(ids), " ".join(map(str, ids)), self.decode(ids)
-            if len(chunk) < 64 and len(self.known) < CACHED_CHUNKS:
-                self.known[chunk] = found
-        return found
-
-    def round_trip(self, text: str) -> tuple[int, str, str]:
+        return " ".join([self.tokens[i] for i in ids])
+
+    def written_word(self, word: str) -> Written:
+        ids = self.encode_word(word)
+        return len(ids), " ".join(map(str, ids)), self.decode(ids)
+
+    def words(self, chunk: str) -> list[str]:
+        """The normalised words of a piece of text that holds no special token."""
+        if chunk.isascii():
+            lower = chunk.lower()
+            return [lower] if lower.isalpha() else ASCII_WORDS.findall(lower)
+        # Letter by letter: no letter's lower case depends on its place in the word.
+        lower = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
+        return [lower] if lower.isalpha() and COMMON_LETTERS.fullmatch(lower) else [w for w, _ in WORDS.pre_tokenize_str(lower)]
+
+    def written(self, chunk: str) -> Written:
+        """The encoding of a chunk without spaces; special tokens written in it count as such."""
+        parts = self.at_special.split(chunk) if self.at_special.search(chunk) else [chunk]
+        found = []
+        for k, part in enumerate(parts):
+            found += [(1, str(self.special[part]), part)] if k % 2 else map(self.word, self.words(part))
+        whole = found[0] if len(found) == 1 else joined(found)
+        if len(chunk) < 64 and len(self.known) < CACHED_CHUNKS:
+            self.known[chunk] = whole
+        return whole
+
+    def round_trip(self, text: str) -> Written:
         """Number of ids, the ids in decimal joined by spaces, and the decoded text.
 
         No token reaches over a space or line end, so the chunks between them
         are encoded once each and looked up afterwards.
         """
-        chunks = [self.written(c) for c in text.replace("\n", " ").split(" ") if c]
-        chunks = [c for c in chunks if c[0]]
-        if not chunks:
-            return 0, "", ""
-        counts, ids, tokens = zip(*chunks)
-        return sum(counts), " ".join(ids), " ".join(tokens)
+        chunks = text.replace("\n", " ").split(" ")
+        found = list(map(self.known.get, chunks))
+        return joined([self.written(c) if f is None else f for c, f in zip(chunks, found)] if None in found else found)
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text."""
+        return [int(i) for i in self.round_trip(text)[1].split()]
+
+
+def joined(parts: list[Written]) -> Written:
+    """One encoding of parts that follow each other."""
+    parts = [p for p in parts if p is not NOTHING]
+    if not parts:
+        return NOTHING
+    counts, ids, tokens = zip(*parts)
+    return sum(counts), " ".join(ids), " ".join(tokens)
 
 
 @lru_cache(1)
