@@ -42,7 +42,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
 
     c = sub.add_parser("capture", help="append unseen hold versions of the landed polls to the history")
-    c.add_argument("--landed", required=True)
+    source = c.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landed", help="folder with the landed tables")
+    source.add_argument("--polls", help="folder where land_poll writes the source tables of each poll")
     c.add_argument("--history", required=True)
     c.add_argument("--poll-id", type=int)
 
@@ -101,6 +103,8 @@ def export(args: argparse.Namespace, spark: SparkSession) -> dict:
 def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     if args.command.startswith("export"):
         return export(args, spark)
+    if args.command == "capture" and args.polls:
+        return {"appended": jobs.capture_polls(spark, args.polls, args.history, args.poll_id)}
     if args.command == "capture":
         return {"appended": jobs.capture_landing(spark, args.landed, args.history, args.poll_id)}
     if args.command == "rebuild":

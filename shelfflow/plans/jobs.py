@@ -14,6 +14,7 @@ from shelfflow.operators.capture import conform_history, first_seen_versions
 from shelfflow.plans.capture import classified_rows
 from shelfflow.schemas import HISTORY, HOLD_SNAPSHOTS
 from shelfflow.session import checkpoint_root
+from shelfflow.sources.landing import capture_tables
 from shelfflow.sources.store import replace_table, single_writer
 from shelfflow.sources.tables import Landing
 from shelfflow.streaming.landing import ensure_history
@@ -61,6 +62,11 @@ def capture_landing(spark: SparkSession, data_dir: str, history_path: str, poll_
     )
 
 
+def capture_polls(spark: SparkSession, landing_dir: str, history_path: str, poll_id: int | None = None) -> int:
+    """The capture job over polls landed by ``land_poll``; one poll if ``poll_id`` is given."""
+    return capture_into(spark, **capture_tables(spark, landing_dir, poll_id), history_path=history_path)
+
+
 def rebuild_history(spark: SparkSession, data_dir: str, history_path: str) -> str | None:
     """Rebuild the history from the landed polls alone and swap it in when complete.
 

@@ -19,8 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfflow.schemas import HOLD_COLUMNS, HOLD_SNAPSHOTS
+from shelfflow.schemas import HOLD_COLUMNS, HOLD_SNAPSHOTS, ITEM_STATES, RECORD_METADATA, STATISTIC_GROUPS
 
 SOURCE_TABLES = ("hold", "record_metadata", "item_record", "statistic_group")
 # Rows per round trip when reading from a database.
@@ -79,7 +80,7 @@ def land_poll(
         if name == "hold":
             df = landed_holds(df.select(*HOLD_COLUMNS), poll_id, polled_at, landed_at)
         else:
-            df = df.withColumn("poll_id", F.lit(poll_id).cast("long"))
+            df = df.withColumn("poll_id", F.lit(poll_id).cast("long")).withColumn("polled_gmt", F.lit(polled_at))
         path = os.path.join(landing_dir, name)
         (
             df.write.mode("overwrite")
@@ -94,3 +95,29 @@ def land_poll(
 def read_landed_holds(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every landed poll of the hold table, in the landed-row layout."""
     return spark.read.parquet(os.path.join(landing_dir, "hold")).select(*HOLD_SNAPSHOTS.fieldNames())
+
+
+def capture_tables(spark: SparkSession, landing_dir: str, poll_id: int | None = None) -> dict[str, DataFrame]:
+    """The landed polls as the tables that a capture reads; one poll's if ``poll_id`` is given.
+
+    Items get one state per poll, stamped with the poll's time, so each hold finds
+    its item as it was at that poll.  Record headers and statistics groups come
+    from the latest poll that holds them.  An item that a poll lacks keeps its state
+    of the poll before.
+    """
+
+    def landed(name: str) -> DataFrame:
+        df = spark.read.parquet(os.path.join(landing_dir, name))
+        return df if poll_id is None else df.where(F.col("poll_id") == poll_id)
+
+    def latest(name: str, key: str, schema: T.StructType) -> DataFrame:
+        row = F.max_by(F.struct(*schema.fieldNames()), F.struct("polled_gmt", "poll_id")).alias("row")
+        return landed(name).groupBy(key).agg(row).select("row.*").to(schema)
+
+    states = landed("item_record").drop("updated_gmt").withColumnRenamed("polled_gmt", "updated_gmt")
+    return {
+        "snapshots": landed("hold").to(HOLD_SNAPSHOTS),
+        "records": latest("record_metadata", "id", RECORD_METADATA),
+        "item_states": states.to(ITEM_STATES),
+        "groups": latest("statistic_group", "code", STATISTIC_GROUPS),
+    }
