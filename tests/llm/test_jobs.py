@@ -82,6 +82,18 @@ def test_languages_and_rejection(spark):
     assert [found[i]["rejected"] for i in (1, 2, 3, 4)] == [True, True, True, False]
 
 
+def test_unlearned_language_is_rejected_and_short_texts_stay(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("length(text) >= 100")
+    new = "doc_id % 4 = 0"
+    share = lambda table, model: language.identify_languages(table, model).agg({"rejected": "count_if"}).first()[0] / table.count()
+    for left_out in ("de", "fr"):
+        known = docs.where(f"lang <> '{left_out}'")
+        model = language.train(known.where(f"not {new}").select("text", "lang"))
+        assert share(docs.where(f"lang = '{left_out}'"), model) > 0.95
+        assert share(known.where(new), model) < 0.06
+        assert share(known.where(new).selectExpr("doc_id", "substring(text, 1, 30) as text"), model) < 0.06
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     kinds = "conv_id long, turn long, role string, text string, call_id string, after string, tool string, arguments string"
     # Made-up calls: the first uses a later one's result; two wait for each other.
