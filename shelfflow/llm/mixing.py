@@ -90,6 +90,9 @@ def mixture(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
         .withColumn("below", F.lit(0).cast("long")),
         "mixture",
     )
+    # Sources without words have no place where their share ends, and are not searched.
+    wordless = plan.where(F.col("source_size") == 0)
+    plan = plan.where(F.col("source_size") > 0)
     fixed = ["source", "source_size", "weight", "target", "whole", "rest"]
     for shift in range(ORDER_BITS, 0, -DIGIT_BITS):
         slot = F.shiftright("place", shift - DIGIT_BITS)
@@ -109,6 +112,7 @@ def mixture(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
             ),
             "mixture",
         )
+    plan = plan.unionByName(wordless.select(plan.columns))
     left = F.col("rest") - F.col("below")
     miss = F.abs(F.col("size") - left)
     closing = F.min(F.when((F.col("place") >= F.col("cut")) & (miss < left), F.struct(miss.alias("miss"), "place", "doc_id")))

@@ -57,6 +57,14 @@ def test_mix_meets_its_targets(docs):
     assert sum(r["copies"] for r in found) == mixing.mix_documents(docs).count()
 
 
+def test_mix_keeps_sources_without_words(spark):
+    rows = [(1, "some words", "a"), (2, None, "b"), (3, "", "b"), (4, " \n", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: (r["size"], r["target"], r["copies"]) for r in mixing.mixed_sizes(table).collect()}
+    assert found == {1: (2, 2.0, 1), 2: (0, 0.0, 0), 3: (0, 0.0, 0), 4: (0, 0.0, 0)}
+    assert mixing.mixed_sizes(table.where("doc_id > 1")).count() == 3
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 16))
