@@ -29,16 +29,19 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 # Label, keyword that a text must hold, pattern over its words; the most specific first.
 SINGLE_RULES = [
-    ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e (?:version |v )?2(?: 0)?"),
+    ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e (?:version |v ?)?2(?: 0)?"),
     ("apache-2.0", "apache", r"apache 2(?: 0)?(?: licen[sc]e)?"),
-    ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e (?:version |v )?1 1"),
-    ("apache-1.0", "apache", r"apache (?:software )?licen[sc]e (?:version |v )?1 0"),
+    ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e (?:version |v ?)?1 1"),
+    ("apache-1.0", "apache", r"apache (?:software )?licen[sc]e (?:version |v ?)?1 0"),
     ("apache", "apache", r"apache (?:software )?licen[sc]e"),
     ("mit", "mit", r"(?:the )?mit licen[sc]e"),
     ("mit", "mit", r"licen[sc]e mit"),
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit-0", "mit", r"mit (?:no attribution|0)(?: licen[sc]e)?"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[sc]e)?"),
+    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[sc]e)?"),
+    # The bare name is an operating system.
+    ("bsd-2-clause", "freebsd", r"freebsd(?: style)? licen[sc]e"),
+    ("bsd-2-clause", "freebsd", r"licen[sc]ed? (?:under )?(?:the )?freebsd"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[sc]e)?"),
     ("0bsd", "0bsd", r"0bsd(?: licen[sc]e)?"),
@@ -78,7 +81,7 @@ VERSIONED = [
     ("agpl", "agpl", "(?:gnu )?agpl", ["3"]),
     ("lgpl", "lesser", "(?:gnu )?lesser general public licen[sc]e", ["2 1", "3"]),
     ("lgpl", "library", "(?:gnu )?library general public licen[sc]e", ["2"]),
-    ("lgpl", "lgpl", "(?:gnu )?lgpl", ["2", "2 1", "3"]),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl", ["2 1", "2", "3"]),
     ("gpl", "general", "(?:gnu )?general public licen[sc]e", ["1", "2", "3"]),
     ("gpl", "gpl", "(?:gnu )?gpl", ["1", "2", "3"]),
     ("gfdl", "documentation", "(?:gnu )?free documentation licen[sc]e", ["1 1", "1 2", "1 3"]),
@@ -126,8 +129,9 @@ def signature_rules() -> list[Rule]:
             for suffix, words in TERMS.items():
                 number = version.replace(" ", ".")
                 zero = "" if " " in version else "(?: 0)?"
-                made.append((f"{label}-{number}{suffix}", keyword, f"{name} (?:version |v )?v?{version}{zero}{words}"))
-        made.append((label, keyword, name))
+                made.append((f"{label}-{number}{suffix}", keyword, f"{name} ?(?:version |v )?v?{version}{zero}{words}"))
+        # Other versions, joined to the name as in GPLv2, still name the family.
+        made.append((label, keyword, rf"{name}(?:v?\d+)?"))
     for short, long in CREATIVE_COMMONS.items():
         code = short.replace("-", " ")
         for version in [*CREATIVE_COMMONS_VERSIONS, ""]:

@@ -75,6 +75,29 @@ def test_license_rules():
     assert len(licenses.signature_rules()) > 200
 
 
+def test_versions_joined_to_short_names():
+    scan = licenses.LicenseScanner().scan
+    names = {
+        "GPLv2": "gpl-2",
+        "GPLv3 or later": "gpl-3-or-later",
+        "LGPLv2.1": "lgpl-2.1",
+        "AGPLv3": "agpl-3",
+        "AGPLv1": "agpl",
+        "Apache License v2.0": "apache-2.0",
+        "FreeBSD License": "bsd-2-clause",
+        "runs on FreeBSD": "",
+    }
+    assert {name: scan(name.encode())["labels"] for name in names} == names
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.data())
+def test_texts_that_match_a_rule_hold_its_keyword(data):
+    for rule in licenses.signature_rules():
+        pattern = rule.pattern.pattern.removeprefix(b"(?<= )").removesuffix(b"(?= )")
+        assert rule.keyword in b" " + data.draw(st.from_regex(pattern, fullmatch=True)) + b" "
+
+
 def test_overlapping_detections_equal_a_check_of_all_pairs():
     scanner = licenses.LicenseScanner()
     rng = np.random.default_rng(4)
