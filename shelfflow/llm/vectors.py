@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -214,6 +215,23 @@ def _blocks(indexed: DataFrame) -> DataFrame:
     )
 
 
+def _links(classes: DataFrame, dims: int, n: int, threshold: float) -> DataFrame:
+    """``id``, ``links``, ``root`` from each block of an index over ``n`` distinct vectors of one length."""
+    sample = classes.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE).collect()
+    points = np.array([r["vector"] for r in sample], np.float64)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    index = VectorIndex.fit(points, threshold, int(min(MOST_LISTS, len(points), max(1, n**0.5))))
+
+    schema = "id long, copies long, vector binary, home int, looks array<int>, codes binary, lost double"
+    indexed = saved(classes.mapInArrow(_indexed(index), schema), "indexed-vectors")
+    return saved(
+        _blocks(indexed)
+        .groupBy("list", "held_block", "asking_block")
+        .applyInPandas(_compare(index), "id long, links long, root long"),
+        "vector-links",
+    )
+
+
 def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id``, ``kept`` for each row of ``vec_id``, ``embedding``.
 
@@ -221,9 +239,8 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
     counts the other rows linked directly, ``component_id`` is the smallest id that links
     reach, and ``kept`` marks that row.  Null and zero vectors, and those with null or
     non-finite components, link with nothing.  Equal vectors are compared once.
-    Vectors of another length than most of the sample link only with equal ones.
+    Vectors of different lengths never link; each length has an index of its own.
     """
-    spark = rows.sparkSession
     vectors = rows.select("vec_id", F.when(_usable("embedding"), F.col("embedding")).alias("vector"))
     classes = saved(
         vectors.where(F.col("vector").isNotNull())
@@ -231,24 +248,13 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
         "vector-classes",
     )
-    sample = classes.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE).collect()
-    if not sample:
+    lengths = classes.groupBy(F.size("vector").alias("dims")).count().orderBy("dims").collect()
+    if not lengths:
         alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
         return alone.withColumn("kept", F.lit(True))
-    lengths = np.bincount([len(r["vector"]) for r in sample])
-    dims = int(lengths.argmax())
-    points = np.array([r["vector"] for r in sample if len(r["vector"]) == dims], np.float64)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    n_lists = int(min(MOST_LISTS, len(points), max(1, classes.count() ** 0.5)))
-    index = VectorIndex.fit(points, threshold, n_lists)
-
-    schema = "id long, copies long, vector binary, home int, looks array<int>, codes binary, lost double"
-    indexed = saved(classes.where(F.size("vector") == dims).mapInArrow(_indexed(index), schema), "indexed-vectors")
-    found = saved(
-        _blocks(indexed)
-        .groupBy("list", "held_block", "asking_block")
-        .applyInPandas(_compare(index), "id long, links long, root long"),
-        "vector-links",
+    found = reduce(
+        DataFrame.unionByName,
+        [_links(classes.where(F.size("vector") == r["dims"]), r["dims"], r["count"], threshold) for r in lengths],
     )
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")

@@ -79,6 +79,14 @@ def test_vectors_equal_brute_force(spark):
     assert found[50]["component_id"] == found[40]["component_id"] == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, 0.0, 0.01 * i]) for i in range(6)] + [(10, [1.0, 0.0]), (11, [1.0, 0.1]), (12, [0.0, 1.0]), (20, [2.0])]
+    found = {r["vec_id"]: r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert {i: (r["n_links"], r["component_id"]) for i, r in found.items()} == {i: (5, 0) for i in range(6)} | {
+        10: (1, 10), 11: (1, 10), 12: (0, 12), 20: (0, 20)
+    }
+
+
 def test_languages_and_rejection(spark):
     # Made-up texts in two invented languages.
     rows = [(i, ("the thing and that " if i % 2 else "der und die ein ") * (i + 1), "en" if i % 2 else "de") for i in range(40)]
