@@ -25,10 +25,20 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
-    found = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.NEAR_BITS)
+    """One document, the one with the smallest id, of each group of near duplicates.
+
+    Rows that share an id are told apart by their fingerprints; only their texts are shuffled.
+    """
+    found = saved(simhash.near_groups(docs, queries.SHINGLE_WORDS, queries.NEAR_BITS), "near-groups")
+    shared = saved(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
     copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(saved(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    alone = docs.join(saved(copies.unionByName(shared), "near-copies"), "doc_id", "left_anti").select(docs.columns)
+
+    repeated = docs.join(shared, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), "doc_id")
+    first = found.groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first")).select("first.*")
+    printed = repeated.withColumn("fingerprint", simhash.fingerprint_column("row.text", queries.SHINGLE_WORDS))
+    kept = printed.join(first, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return alone.unionByName(kept.select("row.*"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -60,6 +60,16 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(fingerprints, "doc_id long, fingerprint long")
 
 
+def fingerprint_column(text: str, shingle_words: int = 3):
+    """The same fingerprint as a column beside others."""
+
+    def signed(value):
+        found = fingerprint(None if value is None else bytes(value), shingle_words)
+        return found - (found >> 63 << 64)
+
+    return F.udf(signed, "long")(F.col(text).cast("binary"))
+
+
 def bit_correlation(prints: DataFrame) -> np.ndarray:
     """64 x 64 absolute correlation of the bits over all fingerprints.
 
@@ -218,10 +228,16 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint``, ``component_id``: groups of documents with close fingerprints.
+    """``doc_id``, ``fingerprint``, ``component_id`` of ``near_groups``."""
+    return near_groups(docs, shingle_words, max_bits).drop("root")
+
+
+def near_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``doc_id``, ``fingerprint``, ``component_id``, ``root``: groups of documents with close fingerprints.
 
     Two documents are linked if their fingerprints differ in at most
-    ``max_bits`` bits; ``component_id`` is the smallest id that links reach.
+    ``max_bits`` bits; ``component_id`` is the smallest id that links reach,
+    and ``root`` a fingerprint that tells groups apart even where rows share an id.
     Equal fingerprints are reduced to one before the search, so copies cost
     nothing there.  Texts without words have fingerprint 0 and link like any other;
     null texts count as empty.
@@ -233,5 +249,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
         "root", F.coalesce("root", "fingerprint")
     )
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    components = rooted.join(least, "root").select("fingerprint", "component_id")
-    return printed.join(saved(components, "fingerprint-components"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = rooted.join(least, "root").select("fingerprint", "component_id", "root")
+    return printed.join(saved(components, "fingerprint-components"), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", "root"
+    )

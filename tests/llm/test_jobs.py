@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shelfflow.llm import bpe, components, language, lines, mixing, simhash, tool_calls, vectors
 
 DOCS = "doc_id long, text string, lang string, source string, keys string, root long"
@@ -87,6 +88,14 @@ def test_vectors_of_every_length_are_compared(spark):
     }
 
 
+def test_near_copies_are_dropped_row_by_row(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(50))
+    # Made-up rows: id 2 has a copy of document 1 and a text of its own; id 3 is there twice.
+    rows = [(1, text("a")), (2, text("a")), (2, text("b")), (3, text("c")), (3, text("c")), (4, text("c")), (5, text("d"))]
+    found = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, found)) == [(1, text("a")), (2, text("b")), (3, text("c")), (5, text("d"))]
+
+
 def test_languages_and_rejection(spark):
     # Made-up texts in two invented languages.
     rows = [(i, ("the thing and that " if i % 2 else "der und die ein ") * (i + 1), "en" if i % 2 else "de") for i in range(40)]
