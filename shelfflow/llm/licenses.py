@@ -75,6 +75,29 @@ SINGLE_RULES = [
     ("permission-needed", "permission", r"without (?:the )?(?:prior )?(?:express )?written permission"),
 ]
 
+# What the licenses' own notices and headers say; they win over the names inside them.
+NOTICES = [
+    (f"{label}-{number}{suffix}", "published", rf"{name} as published by the free software foundation {words}")
+    for label, name, versions in [
+        ("agpl", "(?:gnu )?affero general public license", ["3"]),
+        ("lgpl", "(?:gnu )?(?:lesser|library) general public license", ["2.1", "2", "3"]),
+        ("gpl", "(?:gnu )?general public license", ["1", "2", "3"]),
+    ]
+    for number in versions
+    for suffix, words in [
+        ("-or-later", f"either version {number.replace('.', ' ')} of the license or at your option any later version"),
+        ("-only", f"version {number.replace('.', ' ')}(?: of the license)?(?! of| or| 1)"),
+    ]
+] + [
+    ("apache-2.0", "apache", r"licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("mpl-2.0", "mozilla", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", "mozilla", r"the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl-2.0", "eclipse", r"made available under the terms of the eclipse public license (?:v )?2 0"),
+    ("boost-1.0", "boost", r"distributed under the boost software license version 1 0"),
+    ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+]
+
 # Families whose rules differ only in name, versions and terms: label, keyword, names, versions.
 VERSIONED = [
     ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e", ["3"]),
@@ -142,7 +165,7 @@ def signature_rules() -> list[Rule]:
             made.append((label, "commons", f"creative commons {long}(?: licen[sc]e)?{end}(?: international| unported)?"))
     return [
         Rule(priority, label, b" " + keyword.encode(), re.compile(f"(?<= )(?:{pattern})(?= )".encode()))
-        for priority, (label, keyword, pattern) in enumerate([*made, *SINGLE_RULES])
+        for priority, (label, keyword, pattern) in enumerate([*NOTICES, *made, *SINGLE_RULES])
     ]
 
 

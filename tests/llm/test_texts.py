@@ -75,6 +75,13 @@ def test_license_rules():
     assert len(licenses.signature_rules()) > 200
 
 
+def test_notices_name_their_version():
+    scan = licenses.LicenseScanner().scan
+    notice = b"the GNU %sGeneral Public License as published by the Free Software Foundation, either version %s of the License, or (at your option) any later version."
+    assert scan(notice % (b"", b"3"))["labels"] == "gpl,gpl-3-or-later"
+    assert scan(notice % (b"Lesser ", b"2.1"))["labels"] == "gpl,lgpl-2.1-or-later"
+
+
 def test_versions_joined_to_short_names():
     scan = licenses.LicenseScanner().scan
     names = {
