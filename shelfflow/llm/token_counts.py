@@ -1,79 +1,79 @@
 """Token counts of every prefix of a text, for length limits and budgets.
 
-Pieces of the tokenizer never join a character with a space after it, so a text
-falls into units (spaces and the word after them) whose tokens do not depend on
-their neighbours.  The count at a prefix is the count at the start of its last
-unit plus the count of the part of that unit: a table over unit ends answers every
-question about truncation exactly, without encoding the text again.
+A dynamic programme runs over the characters: the last token of a prefix is the one
+piece that ends there and may follow the last token of the prefix before it.  Keeping
+each prefix's last token and count makes every question about truncation a look-up,
+without encoding the text again.
 """
 
 from __future__ import annotations
 
-import os
-import re
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfflow.llm.pieces import CACHED_UNITS, LONGEST_CACHED, SPACE, UNIT, Pieces
 from shelfflow.llm.storage import in_pieces
 
-SPACE = "▁"  # the model's own sign for a space
-UNIT = re.compile(r" *[^ ]+| +")
-# Counts of this many different units are kept in a task's memory.
-CACHED_UNITS = 300_000
-
-
-def model_bytes(path: str | None = None) -> bytes:
-    """A sentencepiece model's content; by default piece_bpe_32k.model in TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        return file.read()
-
 
 class PrefixCounter:
     """Exact token counts at every prefix of a text."""
 
     def __init__(self, model: bytes) -> None:
-        self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
-        self.known: dict[str, int] = {}
-
-    def unit_tokens(self, unit: str) -> int:
-        """Tokens of a unit that starts with a space; the encoder adds one space itself."""
-        count = self.known.get(unit)
-        if count is None:
-            count = len(self.encode(unit[1:])) if len(unit) > 1 else 1
-            if len(unit) < 64 and len(self.known) < CACHED_UNITS:
-                self.known[unit] = count
-        return count
-
-    def table(self, text: str) -> tuple[list[str], np.ndarray]:
-        """The text's units and the token count at the end of each."""
-        if not text:
-            return [], np.zeros(0, np.int64)
+        self.pieces = Pieces(model)
+        self.ends = self.pieces.finder(backwards=False)
+        self.known: dict[str, bytes] = {}
+
+    def last_tokens(self, text: str) -> tuple[list[int], list[int]]:
+        """For every prefix of a unit, from the empty one on: its last token's length, and its tokens."""
+        size, compatible = len(text), self.pieces.compatible
+        last, counts, done = [0] * (size + 1), [0] * (size + 1), 0
+
+        def finish(upto: int) -> None:
+            # Where no piece ends, the character stands for its bytes.
+            nonlocal done
+            while done < upto:
+                done += 1
+                if not last[done]:
+                    last[done] = 1
+                    counts[done] = counts[done - 1] + len(text[done - 1].encode())
+
+        for before, length in self.ends.iter(text):
+            end = before + 1
+            finish(before)
+            start = end - length
+            if not last[end] and (not start or compatible(text[start - last[start] : start], text[start:end])):
+                last[end], counts[end] = length, counts[start] + 1
+        finish(size)
+        return last, counts
+
+    def steps(self, unit: str) -> bytes:
+        """How the count changes with each character of a unit, one signed byte each."""
+        found = self.known.get(unit)
+        if found is None:
+            found = np.diff(self.last_tokens(unit.replace(" ", SPACE))[1]).astype(np.int8).tobytes()
+            if len(unit) < LONGEST_CACHED and len(self.known) < CACHED_UNITS:
+                self.known[unit] = found
+        return found
+
+    def prefix_counts(self, text: str) -> np.ndarray:
+        """Tokens of the first 0, 1, 2, ... characters of a text, up to the whole."""
+        # The model puts one space before every text but the empty one.
         units = UNIT.findall(" " + text.replace(SPACE, " "))
-        counts = list(map(self.known.get, units))
-        if None in counts:
-            counts = [self.unit_tokens(u) if c is None else c for u, c in zip(units, counts)]
-        return units, np.cumsum(np.array(counts, np.int64))
-
-    def at(self, units: list[str], ends: np.ndarray, n_chars: int) -> int:
-        """Tokens of the first ``n_chars`` characters."""
-        if n_chars <= 0:
-            return 0
-        starts = np.cumsum([0, *map(len, units)]) - 1  # without the added space
-        unit = max(0, bisect_right(starts, n_chars - 1) - 1)
-        part = units[unit][: n_chars - int(starts[unit])]
-        return int(ends[unit - 1] if unit else 0) + self.unit_tokens(part)
-
-    def longest_prefix(self, units: list[str], ends: np.ndarray, limit: int) -> int:
-        """Characters of the longest prefix of whole units with at most ``limit`` tokens."""
-        whole = int(np.searchsorted(ends, limit, side="right"))
-        return max(0, sum(map(len, units[:whole])) - 1)
+        found = list(map(self.known.get, units))
+        steps = b"".join(map(self.steps, units) if None in found else found)
+        counts = np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)
+        counts[0] = 0
+        return counts
+
+
+def longest_prefix(counts: np.ndarray, limit: int) -> int:
+    """Characters of the longest prefix with at most ``limit`` tokens."""
+    return len(counts) - 1 - int((counts[::-1] <= limit).argmax())
 
 
 @lru_cache(1)
@@ -85,9 +85,9 @@ def shared_counter(model: bytes) -> PrefixCounter:
 def token_counts(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens``, ``over_limit``, ``fitting_chars``.
 
-    ``fitting_chars`` says where to cut a text between words so that it keeps to
-    ``limit`` tokens; it is the whole length where the text fits.  Null and empty
-    texts have no tokens.
+    ``fitting_chars`` is the length of the longest prefix with at most ``limit``
+    tokens; it is the whole length where the text fits.  Null and empty texts
+    have no tokens.  Repeated rows stay, and an empty table gives an empty one.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,10 +95,10 @@ def token_counts(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
         for batch in in_pieces(batches):
             tokens, sizes, fitting = [], [], []
             for text in batch.column("text").to_pylist():
-                units, ends = counter.table(text or "")
-                tokens.append(int(ends[-1]) if units else 0)
+                counts = counter.prefix_counts(text or "")
+                tokens.append(int(counts[-1]))
                 sizes.append(len((text or "").encode()))
-                fitting.append(len(text or "") if tokens[-1] <= limit else counter.longest_prefix(units, ends, limit))
+                fitting.append(len(counts) - 1 if tokens[-1] <= limit else longest_prefix(counts, limit))
             columns = {"n_bytes": sizes, "n_tokens": tokens, "fitting_chars": fitting}
             yield pa.record_batch(
                 {"doc_id": batch.column("doc_id")} | {k: pa.array(v, pa.int64()) for k, v in columns.items()}

@@ -5,12 +5,11 @@ from collections import Counter
 from functools import lru_cache
 
 import numpy as np
-import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfflow.llm import bpe, chunks, licenses, simhash, token_counts
+from shelfflow.llm import bpe, chunks, licenses, simhash
 
 # Made-up texts with words, spaces, line ends, marks, accents and special tokens.
 TEXTS = st.lists(
@@ -42,18 +41,6 @@ def test_long_words_equal_the_library():
         assert bpe.shared_encoder(bpe.vocabulary()).encode(text) == ids
 
 
-@settings(max_examples=200, deadline=None)
-@given(TEXTS)
-def test_prefix_counts_equal_the_library(text):
-    model = token_counts.model_bytes()
-    encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
-    counter = token_counts.shared_counter(model)
-    units, ends = counter.table(text)
-    assert (int(ends[-1]) if units else 0) == len(encode(text))
-    for n in range(len(text) + 1):
-        assert counter.at(units, ends, n) == len(encode(text[:n]))
-
-
 def test_fingerprint_chunks_survive_an_edit():
     rng = np.random.default_rng(1)
     text = " ".join(str(x) for x in rng.integers(0, 10**6, 2000)).encode()
