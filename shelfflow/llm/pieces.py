@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -25,10 +23,11 @@ from pyspark.sql import DataFrame
 from shelfflow.llm.storage import in_pieces
 
 SPACE = "▁"  # the model's own sign for a space
-# Spaces and the word after them, or a new line: no piece reaches over the end of one.
-UNIT = re.compile(r"\n| *[^ \n]+| +")
+# A new line, or spaces with the letters or the other marks after them: no piece reaches over the end of one.
+# The expression library counts ² as a letter, which the models join with marks.
+UNIT = re.compile(r" *[^\W\d_²]+| *(?:[^\w \n]|[\d_²])+|\n| +")
 # Encodings of this many different units are kept in a task's memory, and answers for this many pairs.
-CACHED_UNITS = 300_000
+CACHED_UNITS = 400_000
 CACHED_PAIRS = 200_000
 LONGEST_CACHED = 64
 
@@ -54,7 +53,8 @@ class Pieces:
         self.scores = {name: library.get_score(i) for name, i in self.ids.items()}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.end = library.eos_id()
-        joins = any(SPACE in name.lstrip(SPACE) or "\n" in name for name in self.ids)
+        self.longest = max(map(len, self.ids))
+        joins = not all(UNIT.fullmatch(name.replace(SPACE, " ")) for name in self.ids)
         if joins or library.normalize("ﬁ  a ") != "▁ﬁ▁▁a▁" or self.bytes[0] == library.unk_id():
             raise ValueError("the model rewrites texts, joins words or has no pieces for bytes")
         self.spaced = {i for name, i in self.ids.items() if name.startswith(SPACE)}
@@ -66,6 +66,8 @@ class Pieces:
                 self.written[i] = " ⁇ ".encode()
         for b, i in enumerate(self.bytes):
             self.written[i] = bytes([b])
+        packed = {name: np.int32(i).tobytes() for name, i in self.ids.items()}
+        self.packed = lambda piece: packed.get(piece) or self.ids_of_bytes(piece)
         self.compatible = lru_cache(CACHED_PAIRS)(self.merge_to)
 
     def merged(self, text: str) -> list[str]:
@@ -84,15 +86,15 @@ class Pieces:
         """Whether the text of two pieces merges to just these two."""
         return self.merged(left + right) == [left, right]
 
-    def ids_of(self, piece: str) -> tuple[int, ...]:
-        known = self.ids.get(piece)
-        return (known,) if known is not None else tuple(self.bytes[b] for b in piece.encode())
+    def ids_of_bytes(self, character: str) -> bytes:
+        """The packed ids of the bytes of a character that is no piece."""
+        return np.array([self.bytes[b] for b in character.encode()], np.int32).tobytes()
 
-    def finder(self, backwards: bool) -> ahocorasick.Automaton:
-        """An automaton that finds all pieces by their ends, or, in reversed texts, by their starts."""
+    def finder(self) -> ahocorasick.Automaton:
+        """An automaton that finds all pieces; its values are their lengths."""
         automaton = ahocorasick.Automaton()
         for name in self.ids:
-            automaton.add_word(name[::-1] if backwards else name, len(name))
+            automaton.add_word(name, len(name))
         automaton.make_automaton()
         return automaton
 
@@ -102,60 +104,66 @@ class PieceEncoder:
 
     def __init__(self, model: bytes) -> None:
         self.pieces = Pieces(model)
-        self.starts = self.pieces.finder(backwards=True)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.matches = self.pieces.finder()
+        self.known: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         """The pieces of one unit, written with the model's sign for spaces."""
+        longest = [text[end + 1 - length : end + 1] for end, length in self.matches.iter_long(text)]
+        if sum(map(len, longest)) != len(text):
+            return self.backtrack(text, [], self.pieces.longest)  # some characters are no pieces
+        known = 1
+        for pair in zip(longest, longest[1:]):
+            if not self.pieces.compatible(*pair):
+                return self.backtrack(text, longest[:known], len(longest[known]) - 1)
+            known += 1
+        return longest
+
+    def backtrack(self, text: str, found: list[str], length: int) -> list[str]:
+        """Complete the pieces ``found`` so far; the next one has up to ``length`` characters."""
         size, is_piece, compatible = len(text), self.pieces.ids, self.pieces.compatible
-        longest = [1] * size
-        for end, length in self.starts.iter(text[::-1]):
-            start = size - 1 - end
-            longest[start] = max(longest[start], length)
+        reach, longest = self.matches.longest_prefix, self.pieces.longest
         failed = bytearray(size + 1)
-        found: list[str] = []
-        at, length = 0, longest[0]
+        last, at = found[-1] if found else "", sum(map(len, found))
         while at < size:
+            if length == longest:
+                # No piece that starts here is longer than this.
+                length = reach(text[at : at + longest]) or 1
             while length:
                 piece = text[at : at + length]
-                if (
-                    not failed[at + length]
-                    and (length == 1 or piece in is_piece)
-                    and (not found or compatible(found[-1], piece))
-                ):
+                if not failed[at + length] and (length == 1 or piece in is_piece) and (not at or compatible(last, piece)):
                     break
                 length -= 1
             if length:
                 found.append(piece)
-                at += length
-                length = longest[at] if at < size else 0
+                last, at, length = piece, at + length, longest
             else:
                 failed[at] = 1
                 length = len(found.pop())
-                at -= length
-                length -= 1
+                last, at, length = found[-1] if found else "", at - length, length - 1
         return found
 
-    def unit(self, unit: str) -> tuple[int, ...]:
-        """The ids of a unit."""
+    def unit(self, unit: str) -> bytes:
+        """The ids of a unit, four bytes each."""
         found = self.known.get(unit)
         if found is None:
-            found = tuple(chain.from_iterable(map(self.pieces.ids_of, self.split(unit.replace(" ", SPACE)))))
-            if len(unit) < LONGEST_CACHED and len(self.known) < CACHED_UNITS:
+            found = b"".join(map(self.pieces.packed, self.split(unit.replace(" ", SPACE))))
+            if len(unit) < LONGEST_CACHED:
+                if len(self.known) >= CACHED_UNITS:
+                    self.known.clear()  # frequent ones are soon back
                 self.known[unit] = found
         return found
 
-    def encode(self, text: str, end: bool = False) -> array:
+    def encode(self, text: str, end: bool = False) -> np.ndarray:
         """The ids of a text, and the end id if asked for."""
-        ids = array("i")
-        if text:
-            # The model puts one space before every text, and its sign in a text counts as a space.
-            units = UNIT.findall(" " + text.replace(SPACE, " "))
-            found = list(map(self.known.get, units))
-            ids.extend(chain.from_iterable(map(self.unit, units) if None in found else found))
+        # The model puts one space before every text but the empty one, and its sign in a text counts as a space.
+        units = UNIT.findall(" " + text.replace(SPACE, " ")) if text else []
+        found = list(map(self.known.get, units))
+        if None in found:
+            found = [ids or self.unit(unit) for ids, unit in zip(found, units)]
         if end:
-            ids.append(self.pieces.end)
-        return ids
+            found.append(np.int32(self.pieces.end).tobytes())
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that the model puts first; bytes that are no text give U+FFFD each."""
@@ -185,12 +193,9 @@ def encode_documents(docs: DataFrame, model: bytes, end: bool = True) -> DataFra
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(model)
         for batch in in_pieces(batches):
-            ids, ends = array("i"), [0]
-            for text in batch.column("text").to_pylist():
-                ids.extend(encoder.encode(text or "", end))
-                ends.append(len(ids))
-            values = pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32())
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            ids = [encoder.encode(text or "", end) for text in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": lists})
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")

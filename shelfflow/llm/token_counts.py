@@ -8,8 +8,10 @@ without encoding the text again.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -25,38 +27,41 @@ class PrefixCounter:
 
     def __init__(self, model: bytes) -> None:
         self.pieces = Pieces(model)
-        self.ends = self.pieces.finder(backwards=False)
+        self.matches = self.pieces.finder()
         self.known: dict[str, bytes] = {}
 
-    def last_tokens(self, text: str) -> tuple[list[int], list[int]]:
-        """For every prefix of a unit, from the empty one on: its last token's length, and its tokens."""
-        size, compatible = len(text), self.pieces.compatible
-        last, counts, done = [0] * (size + 1), [0] * (size + 1), 0
-
-        def finish(upto: int) -> None:
-            # Where no piece ends, the character stands for its bytes.
-            nonlocal done
-            while done < upto:
-                done += 1
-                if not last[done]:
-                    last[done] = 1
-                    counts[done] = counts[done - 1] + len(text[done - 1].encode())
-
-        for before, length in self.ends.iter(text):
-            end = before + 1
-            finish(before)
-            start = end - length
-            if not last[end] and (not start or compatible(text[start - last[start] : start], text[start:end])):
-                last[end], counts[end] = length, counts[start] + 1
-        finish(size)
-        return last, counts
+    def counts(self, text: str) -> list[int]:
+        """Tokens of every prefix of a unit, from the empty one on."""
+        compatible = self.pieces.compatible
+        # The last token of each prefix so far, and how many tokens it has.
+        last, counts = [""], [0]
+        for before, length in self.matches.iter(text):
+            size = len(counts)
+            if before < size - 1:
+                continue  # this prefix has its last token
+            while before >= size:
+                # No piece ends here: the character stands for its bytes.
+                last.append(text[size - 1])
+                counts.append(counts[-1] + len(text[size - 1].encode()))
+                size += 1
+            start = size - length
+            piece = text[start:size]
+            if not start or compatible(last[start], piece):
+                last.append(piece)
+                counts.append(counts[start] + 1)
+        for character in text[len(counts) - 1 :]:
+            counts.append(counts[-1] + len(character.encode()))
+        return counts
 
     def steps(self, unit: str) -> bytes:
         """How the count changes with each character of a unit, one signed byte each."""
         found = self.known.get(unit)
         if found is None:
-            found = np.diff(self.last_tokens(unit.replace(" ", SPACE))[1]).astype(np.int8).tobytes()
-            if len(unit) < LONGEST_CACHED and len(self.known) < CACHED_UNITS:
+            counts = self.counts(unit.replace(" ", SPACE))
+            found = array("b", map(sub, counts[1:], counts)).tobytes()
+            if len(unit) < LONGEST_CACHED:
+                if len(self.known) >= CACHED_UNITS:
+                    self.known.clear()  # frequent ones are soon back
                 self.known[unit] = found
         return found
 
@@ -65,8 +70,9 @@ class PrefixCounter:
         # The model puts one space before every text but the empty one.
         units = UNIT.findall(" " + text.replace(SPACE, " "))
         found = list(map(self.known.get, units))
-        steps = b"".join(map(self.steps, units) if None in found else found)
-        counts = np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)
+        if None in found:
+            found = [steps or self.steps(unit) for steps, unit in zip(found, units)]
+        counts = np.cumsum(np.frombuffer(b"".join(found), np.int8), dtype=np.int64)
         counts[0] = 0
         return counts
 
