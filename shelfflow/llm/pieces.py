@@ -27,9 +27,10 @@ SPACE = "▁"  # the model's own sign for a space
 # The expression library counts ² as a letter, which the models join with marks.
 UNIT = re.compile(r" *[^\W\d_²]+| *(?:[^\w \n]|[\d_²])+|\n| +")
 # Encodings of this many different units are kept in a task's memory, and answers for this many pairs.
-CACHED_UNITS = 400_000
+CACHED_UNITS = 700_000
 CACHED_PAIRS = 200_000
 LONGEST_CACHED = 64
+NEVER = float("-inf")
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -38,27 +39,36 @@ def model_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
+class Packed(dict):
+    """Ids of pieces, four bytes each; characters that are no pieces have the ids of their ``bytes``."""
+
+    bytes: list[int]
+
+    def __missing__(self, character: str) -> bytes:
+        return np.array([self.bytes[b] for b in character.encode()], np.int32).tobytes()
+
+
 class Pieces:
-    """The pieces of a model, how they merge, and which may stand side by side.
+    """The pieces of a model, with spaces for the model's sign, and which may stand side by side.
 
-    Texts are written with the model's sign for spaces.  A character that is no
-    piece stands for its UTF-8 bytes, each of which has an id.
+    A character that is no piece stands for its UTF-8 bytes, each of which has an id.
     """
 
     def __init__(self, model: bytes) -> None:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        names = [library.id_to_piece(i) for i in range(library.vocab_size())]
+        names = [library.id_to_piece(i).replace(SPACE, " ") for i in range(library.vocab_size())]
         special = [library.is_control(i) or library.is_unknown(i) or library.is_byte(i) for i in range(len(names))]
         self.ids = {name: i for i, name in enumerate(names) if not special[i]}
         self.scores = {name: library.get_score(i) for name, i in self.ids.items()}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.end = library.eos_id()
-        self.longest = max(map(len, self.ids))
-        joins = not all(UNIT.fullmatch(name.replace(SPACE, " ")) for name in self.ids)
+        joins = not all(map(UNIT.fullmatch, self.ids))
         if joins or library.normalize("ﬁ  a ") != "▁ﬁ▁▁a▁" or self.bytes[0] == library.unk_id():
             raise ValueError("the model rewrites texts, joins words or has no pieces for bytes")
-        self.spaced = {i for name, i in self.ids.items() if name.startswith(SPACE)}
-        self.written = [name.replace(SPACE, " ").encode() for name in names]
+        # The longest piece, or nothing, that a piece starts with.
+        prefix = lambda name: next((name[:n] for n in range(len(name) - 1, 0, -1) if name[:n] in self.ids), "")
+        self.shorter = {name: prefix(name) for name in self.ids}
+        self.written = [name.encode() for name in names]
         for i, name in enumerate(names):
             if library.is_control(i):
                 self.written[i] = b""
@@ -66,29 +76,31 @@ class Pieces:
                 self.written[i] = " ⁇ ".encode()
         for b, i in enumerate(self.bytes):
             self.written[i] = bytes([b])
-        packed = {name: np.int32(i).tobytes() for name, i in self.ids.items()}
-        self.packed = lambda piece: packed.get(piece) or self.ids_of_bytes(piece)
+        self.spaced = {i for name, i in self.ids.items() if name.startswith(" ")}
+        self.packed = Packed({name: np.int32(i).tobytes() for name, i in self.ids.items()})
+        self.packed.bytes = self.bytes
         self.compatible = lru_cache(CACHED_PAIRS)(self.merge_to)
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text: the best-scored neighbours merge first, the leftmost of equals."""
-        parts, score = list(text), self.scores.get
-        while len(parts) > 1:
-            scores = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
     def merge_to(self, left: str, right: str) -> bool:
-        """Whether the text of two pieces merges to just these two."""
-        return self.merged(left + right) == [left, right]
+        """Whether the text of two pieces merges to just these two.
 
-    def ids_of_bytes(self, character: str) -> bytes:
-        """The packed ids of the bytes of a character that is no piece."""
-        return np.array([self.bytes[b] for b in character.encode()], np.int32).tobytes()
+        The best-scored neighbours merge first, and the leftmost of equals.
+        """
+        parts, border, score = list(left + right), len(left) - 1, self.scores.get
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while len(scores) > 1:
+            best = max(scores)
+            at = scores.index(best)
+            if at == border or best == NEVER:
+                return False
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            border -= at < border
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NEVER)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NEVER)
+        return scores[0] == NEVER
 
     def finder(self) -> ahocorasick.Automaton:
         """An automaton that finds all pieces; its values are their lengths."""
@@ -108,46 +120,44 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
-        """The pieces of one unit, written with the model's sign for spaces."""
+        """The pieces of one unit."""
         longest = [text[end + 1 - length : end + 1] for end, length in self.matches.iter_long(text)]
         if sum(map(len, longest)) != len(text):
-            return self.backtrack(text, [], self.pieces.longest)  # some characters are no pieces
-        known = 1
-        for pair in zip(longest, longest[1:]):
-            if not self.pieces.compatible(*pair):
-                return self.backtrack(text, longest[:known], len(longest[known]) - 1)
-            known += 1
+            return self.backtrack(text, [], self.longest_at(text, 0))  # some characters are no pieces
+        for known, fits in enumerate(map(self.pieces.compatible, longest, longest[1:]), 1):
+            if not fits:
+                return self.backtrack(text, longest[:known], self.pieces.shorter[longest[known]])
         return longest
 
-    def backtrack(self, text: str, found: list[str], length: int) -> list[str]:
-        """Complete the pieces ``found`` so far; the next one has up to ``length`` characters."""
-        size, is_piece, compatible = len(text), self.pieces.ids, self.pieces.compatible
-        reach, longest = self.matches.longest_prefix, self.pieces.longest
-        failed = bytearray(size + 1)
+    def longest_at(self, text: str, at: int) -> str:
+        """The longest piece that starts at a place, or the character there if none does."""
+        end, length = next(self.matches.iter_long(text, at), (-1, 0))
+        return text[at : end + 1] if end + 1 - length == at and length else text[at : at + 1]
+
+    def backtrack(self, text: str, found: list[str], piece: str) -> list[str]:
+        """Complete the pieces ``found`` so far; the next one is ``piece`` or a shorter one."""
+        compatible, shorter, longest_at = self.pieces.compatible, self.pieces.shorter.get, self.longest_at
+        failed = bytearray(len(text) + 1)
         last, at = found[-1] if found else "", sum(map(len, found))
-        while at < size:
-            if length == longest:
-                # No piece that starts here is longer than this.
-                length = reach(text[at : at + longest]) or 1
-            while length:
-                piece = text[at : at + length]
-                if not failed[at + length] and (length == 1 or piece in is_piece) and (not at or compatible(last, piece)):
-                    break
-                length -= 1
-            if length:
+        while at < len(text):
+            while piece and (failed[at + len(piece)] or at and not compatible(last, piece)):
+                piece = shorter(piece)
+            if piece:
                 found.append(piece)
-                last, at, length = piece, at + length, longest
+                last, at = piece, at + len(piece)
+                piece = longest_at(text, at) if at < len(text) else ""
             else:
                 failed[at] = 1
-                length = len(found.pop())
-                last, at, length = found[-1] if found else "", at - length, length - 1
+                piece = found.pop()
+                at -= len(piece)
+                last, piece = found[-1] if found else "", shorter(piece)
         return found
 
     def unit(self, unit: str) -> bytes:
         """The ids of a unit, four bytes each."""
         found = self.known.get(unit)
         if found is None:
-            found = b"".join(map(self.pieces.packed, self.split(unit.replace(" ", SPACE))))
+            found = b"".join(map(self.pieces.packed.__getitem__, self.split(unit)))
             if len(unit) < LONGEST_CACHED:
                 if len(self.known) >= CACHED_UNITS:
                     self.known.clear()  # frequent ones are soon back

@@ -57,7 +57,7 @@ class PrefixCounter:
         """How the count changes with each character of a unit, one signed byte each."""
         found = self.known.get(unit)
         if found is None:
-            counts = self.counts(unit.replace(" ", SPACE))
+            counts = self.counts(unit)
             found = array("b", map(sub, counts[1:], counts)).tobytes()
             if len(unit) < LONGEST_CACHED:
                 if len(self.known) >= CACHED_UNITS:
