@@ -24,6 +24,7 @@ from shelfflow.schemas import HISTORY
 from shelfflow.session import JOB_CONF
 from shelfflow.sources import locations
 from shelfflow.sources.tables import Landing
+from shelfflow.sources.versioned import read_version
 from shelfflow.streaming import landing as streams
 
 
@@ -91,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def export(args: argparse.Namespace, spark: SparkSession) -> dict:
-    history = spark.read.schema(HISTORY).parquet(args.history) if args.history else None
+    history = read_version(spark, args.history, HISTORY) if args.history else None
     if args.command == "export-week":
         return {"file": exports.export_last_week(spark, args.landed, args.out, args.run_date, args.tz, history)}
     if args.command == "export-weeks":

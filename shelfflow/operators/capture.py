@@ -48,17 +48,23 @@ def ready_base(snapshots: DataFrame, records: DataFrame, extra_columns: tuple[st
     return with_headers(fingerprinted(snapshots.where(ready_filter())), records, extra_columns)
 
 
-def with_headers(ready: DataFrame, records: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+def with_headers(
+    ready: DataFrame, records: DataFrame, extra_columns: tuple[str, ...] = (), within_poll: bool = False
+) -> DataFrame:
     """Fingerprinted rows with their record and patron headers, and derived columns.
 
     Everything of a captured row except the item state at poll time.  Rows
-    whose record or patron has no header are dropped by the inner joins.
+    whose record or patron has no header are dropped by the inner joins.  With
+    ``within_poll``, ``records`` has the headers of each poll, and a row finds those of its own.
     """
-    held = records.select(F.col("id").alias("_r_id"), F.col("record_type_code"), F.col("record_num"))
-    patrons = records.select(F.col("id").alias("_p_id"), F.col("record_num").alias("patron_record_num"))
-    joined = ready.join(held, ready["record_id"] == held["_r_id"], "inner").join(
-        patrons, ready["patron_record_id"] == patrons["_p_id"], "inner"
+    poll = [F.col("poll_id")] if within_poll else []
+    held = records.select(*[c.alias("_r_poll") for c in poll], F.col("id").alias("_r_id"), "record_type_code", "record_num")
+    patrons = records.select(
+        *[c.alias("_p_poll") for c in poll], F.col("id").alias("_p_id"), F.col("record_num").alias("patron_record_num")
     )
+    same_record = [ready["record_id"] == held["_r_id"], *[c == held["_r_poll"] for c in poll]]
+    same_patron = [ready["patron_record_id"] == patrons["_p_id"], *[c == patrons["_p_poll"] for c in poll]]
+    joined = ready.join(held, same_record, "inner").join(patrons, same_patron, "inner")
     placed = epoch_seconds("placed_gmt")
     return joined.select(
         "poll_id",
@@ -190,6 +196,33 @@ def first_seen(rows: DataFrame, order: tuple[str, ...] = ("modified_epoch", "pol
     )
 
 
+def versions_within_polls(
+    holds: DataFrame, records: DataFrame, items: DataFrame, groups: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """One enriched row per fingerprint that ``stored`` lacks, every table joined within each poll.
+
+    All four tables hold rows of many polls.  A hold whose record or patron header is
+    missing from a poll is left out of that poll only, so its version comes from the
+    first poll that has both.  Stored fingerprints go first: after the first
+    capture hardly any rows are left for the joins.
+    """
+    ready = fingerprinted(holds.where(ready_filter())).join(stored.select("hash_row"), "hash_row", "left_anti")
+    chosen = first_seen(with_headers(ready, records, within_poll=True))
+    states = items.select(
+        F.col("poll_id").alias("_i_poll"), F.col("record_id").alias("_i_id"), F.struct(*ITEM_STATE_COLUMNS).alias("state")
+    )
+    at_item = (chosen["poll_id"] == states["_i_poll"]) & (chosen["record_id"] == states["_i_id"])
+    with_items = chosen.join(states, at_item & (chosen["record_type_code"] == F.lit("i")), "left").drop("_i_poll", "_i_id")
+    found = groups.select(
+        F.col("poll_id").alias("_g_poll"), F.col("code").alias("_g_code"), F.col("location_code").alias("s_location_code")
+    )
+    at_group = (with_items["poll_id"] == found["_g_poll"]) & (
+        F.col("state.checkin_statistics_group_code_num") == found["_g_code"]
+    )
+    named = [F.col(f"state.{c}").alias("item_location_code" if c == "location_code" else c) for c in ITEM_STATE_COLUMNS]
+    return with_items.join(found, at_group, "left").select("*", *named).select(*SNAPSHOT_COLUMNS)
+
+
 def conform_history(rows: DataFrame) -> DataFrame:
     """Project captured rows onto the 30 history columns; unfilled ones take defaults."""
     defaults = {

@@ -7,17 +7,20 @@ polls adds nothing; one writer at a time is enforced with a lock file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfflow.operators.capture import conform_history, first_seen_versions
+from shelfflow.operators.capture import conform_history, first_seen_versions, versions_within_polls
 from shelfflow.plans.capture import classified_rows
-from shelfflow.schemas import HISTORY, HOLD_SNAPSHOTS
+from shelfflow.schemas import HOLD_SNAPSHOTS
 from shelfflow.session import checkpoint_root
-from shelfflow.sources.landing import capture_tables
+from shelfflow.sources.landing import landed_tables
 from shelfflow.sources.store import replace_table, single_writer
 from shelfflow.sources.tables import Landing
-from shelfflow.streaming.landing import ensure_history
+from shelfflow.sources.versioned import append_rows
+from shelfflow.streaming.landing import ensure_history, stored_fingerprints
 
 
 def read_landed_polls(spark: SparkSession, path: str) -> DataFrame:
@@ -25,6 +28,24 @@ def read_landed_polls(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HOLD_SNAPSHOTS).parquet(path)
 
 
+def append_unseen(
+    spark: SparkSession, history_path: str, find: Callable[[DataFrame], DataFrame], seed: DataFrame | None = None
+) -> int:
+    """Append the captured rows that ``find`` gives for the stored fingerprints; returns their number.
+
+    Creates the table (from ``seed`` or empty) if it is absent, and keeps other
+    writers out.  Stored fingerprints are never updated.
+    """
+    checkpoint_root(spark)
+    with single_writer(spark, history_path):
+        ensure_history(spark, history_path, seed)
+        unseen = conform_history(find(stored_fingerprints(spark, history_path))).checkpoint()
+        found = unseen.count()
+        if found:
+            append_rows(unseen, history_path)
+        return found
+
+
 def capture_into(
     spark: SparkSession,
     snapshots: DataFrame,
@@ -34,20 +55,9 @@ def capture_into(
     history_path: str,
     seed: DataFrame | None = None,
 ) -> int:
-    """Append the unseen hold versions of ``snapshots`` to the history at ``history_path``.
-
-    Creates the table (from ``seed`` or empty) if it is absent.  Returns the
-    number of versions appended.  Stored fingerprints are never updated.
-    """
-    checkpoint_root(spark)
-    with single_writer(spark, history_path):
-        ensure_history(spark, history_path, seed)
-        stored = spark.read.schema(HISTORY).parquet(history_path).select("hash_row")
-        unseen = conform_history(
-            first_seen_versions(snapshots, records, item_states, groups, stored=stored)
-        ).checkpoint()
-        unseen.write.mode("append").parquet(history_path)
-        return unseen.count()
+    """Append the unseen hold versions of ``snapshots`` to the history; returns their number."""
+    find = lambda stored: first_seen_versions(snapshots, records, item_states, groups, stored=stored)
+    return append_unseen(spark, history_path, find, seed)
 
 
 def capture_landing(spark: SparkSession, data_dir: str, history_path: str, poll_id: int | None = None) -> int:
@@ -62,9 +72,12 @@ def capture_landing(spark: SparkSession, data_dir: str, history_path: str, poll_
     )
 
 
-def capture_polls(spark: SparkSession, landing_dir: str, history_path: str, poll_id: int | None = None) -> int:
-    """The capture job over polls landed by ``land_poll``; one poll if ``poll_id`` is given."""
-    return capture_into(spark, **capture_tables(spark, landing_dir, poll_id), history_path=history_path)
+def capture_polls(
+    spark: SparkSession, landing_dir: str, history_path: str, poll_id: int | None = None, seed: DataFrame | None = None
+) -> int:
+    """The capture job over landed source tables, joined within each poll; one poll if ``poll_id`` is given."""
+    tables = landed_tables(spark, landing_dir, poll_id)
+    return append_unseen(spark, history_path, lambda stored: versions_within_polls(**tables, stored=stored), seed)
 
 
 def rebuild_history(spark: SparkSession, data_dir: str, history_path: str) -> str | None:

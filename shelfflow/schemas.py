@@ -66,6 +66,19 @@ POLL_RUNS = _struct(
     ("poll_id", L), ("started_gmt", TS), ("finished_gmt", TS), ("status", S), ("error_text", S)
 )
 
+# Exports of the source tables: the log of exports, then each table as it stood at each of them.
+SOURCE_POLLS = _struct(("poll_id", L), ("started_gmt", TS), ("finished_gmt", TS))
+SOURCE_HOLDS = _struct(("poll_id", L), *HOLD_FIELDS)
+SOURCE_RECORDS = _struct(("poll_id", L), ("id", L), ("record_type_code", S), ("record_num", L))
+SOURCE_ITEMS = _struct(
+    ("poll_id", L),
+    ("record_id", L),
+    ("location_code", S),
+    ("agency_code_num", L),
+    ("checkin_statistics_group_code_num", L),
+)
+SOURCE_GROUPS = _struct(("poll_id", L), ("code", L), ("location_code", S), ("name", S))
+
 # The stored history: one row per distinct hold version, stamped with the
 # epoch second of the poll that first saw it.
 HISTORY = _struct(
@@ -115,6 +128,11 @@ TABLES: dict[str, T.StructType] = {
     "locations": LOCATIONS,
     "location_feed": LOCATION_FEED,
     "poll_runs": POLL_RUNS,
+    "source_polls": SOURCE_POLLS,
+    "source_holds": SOURCE_HOLDS,
+    "source_records": SOURCE_RECORDS,
+    "source_items": SOURCE_ITEMS,
+    "source_groups": SOURCE_GROUPS,
 }
 
 # Status letters that mean "ready for pickup" at item, bib and volume level.

@@ -21,9 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfflow.schemas import HOLD_COLUMNS, HOLD_SNAPSHOTS, ITEM_STATES, RECORD_METADATA, STATISTIC_GROUPS
+from shelfflow.schemas import HOLD_COLUMNS, HOLD_SNAPSHOTS, SOURCE_GROUPS, SOURCE_ITEMS, SOURCE_RECORDS
+from shelfflow.session import checkpoint_root
+from shelfflow.sources.store import path_exists
+from shelfflow.sources.tables import read_table
 
 SOURCE_TABLES = ("hold", "record_metadata", "item_record", "statistic_group")
+# Each source table, and the export that has it as of each poll.
+EXPORTED_TABLES = dict(zip(SOURCE_TABLES, ("source_holds", "source_records", "source_items", "source_groups")))
+# The log of polls whose tables have all been landed.
+LANDED_POLLS = "landed_polls"
+# A poll's rows of one table are written to at most so many files.
+FILES_PER_POLL = 16
 # Rows per round trip when reading from a database.
 FETCH_SIZE = 5000
 
@@ -97,27 +106,47 @@ def read_landed_holds(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(landing_dir, "hold")).select(*HOLD_SNAPSHOTS.fieldNames())
 
 
-def capture_tables(spark: SparkSession, landing_dir: str, poll_id: int | None = None) -> dict[str, DataFrame]:
-    """The landed polls as the tables that a capture reads; one poll's if ``poll_id`` is given.
+def land_exports(spark: SparkSession, data_dir: str, landing_dir: str) -> list[int]:
+    """Land the polls that a log of source exports lists and that have not been landed; returns their ids.
 
-    Items get one state per poll, stamped with the poll's time, so each hold finds
-    its item as it was at that poll.  Record headers and statistics groups come
-    from the latest poll that holds them.  An item that a poll lacks keeps its state
-    of the poll before.
+    ``data_dir`` holds the log and the four tables as they stood at each export.  An export
+    that broke off carries only part of its rows and is not landed.  Repeated rows are
+    landed once.  Each table takes one job for all polls.
     """
+    polls = read_table(spark, data_dir, "source_polls").where(F.col("finished_gmt").isNotNull())
+    polls = polls.select("poll_id", F.col("started_gmt").alias("polled_gmt")).dropDuplicates(["poll_id"])
+    log = os.path.join(landing_dir, LANDED_POLLS)
+    if path_exists(spark, log):
+        polls = polls.join(spark.read.schema(polls.schema).parquet(log), "poll_id", "left_anti")
+    checkpoint_root(spark)
+    polls = polls.checkpoint()
+    for name, exported in EXPORTED_TABLES.items():
+        key = {"hold": "id", "record_metadata": "id", "item_record": "record_id", "statistic_group": "code"}[name]
+        rows = read_table(spark, data_dir, exported).dropDuplicates(["poll_id", key]).join(polls, "poll_id")
+        if name == "hold":
+            rows = rows.withColumn("landed_gmt", F.current_timestamp()).select(*HOLD_SNAPSHOTS.fieldNames())
+        (
+            rows.repartition("poll_id", F.pmod(F.xxhash64(key), F.lit(FILES_PER_POLL)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("poll_id")
+            .parquet(os.path.join(landing_dir, name))
+        )
+    # The log comes last: a poll counts as landed once all its tables have been written.
+    polls.coalesce(1).write.mode("append").parquet(log)
+    return [r["poll_id"] for r in polls.select("poll_id").orderBy("poll_id").collect()]
 
-    def landed(name: str) -> DataFrame:
-        df = spark.read.parquet(os.path.join(landing_dir, name))
-        return df if poll_id is None else df.where(F.col("poll_id") == poll_id)
 
-    def latest(name: str, key: str, schema: T.StructType) -> DataFrame:
-        row = F.max_by(F.struct(*schema.fieldNames()), F.struct("polled_gmt", "poll_id")).alias("row")
-        return landed(name).groupBy(key).agg(row).select("row.*").to(schema)
+def landed_tables(spark: SparkSession, landing_dir: str, poll_id: int | None = None) -> dict[str, DataFrame]:
+    """The landed polls as the tables that a capture within polls reads; one poll's if ``poll_id`` is given."""
+
+    def landed(name: str, schema: T.StructType) -> DataFrame:
+        df = spark.read.parquet(os.path.join(landing_dir, name)).to(schema)
+        return df if poll_id is None else df.where(F.col("poll_id") == poll_id)
 
-    states = landed("item_record").drop("updated_gmt").withColumnRenamed("polled_gmt", "updated_gmt")
     return {
-        "snapshots": landed("hold").to(HOLD_SNAPSHOTS),
-        "records": latest("record_metadata", "id", RECORD_METADATA),
-        "item_states": states.to(ITEM_STATES),
-        "groups": latest("statistic_group", "code", STATISTIC_GROUPS),
+        "holds": landed("hold", HOLD_SNAPSHOTS),
+        "records": landed("record_metadata", SOURCE_RECORDS),
+        "items": landed("item_record", SOURCE_ITEMS),
+        "groups": landed("statistic_group", SOURCE_GROUPS),
     }

@@ -20,6 +20,7 @@ from shelfflow.plans.history import next_complete_poll
 from shelfflow.schemas import HISTORY, HISTORY_COLUMNS, HOLD_SNAPSHOTS
 from shelfflow.session import checkpoint_root
 from shelfflow.sources.store import path_exists, replace_table, single_writer
+from shelfflow.sources.versioned import append_rows, create_table, read_version
 
 # Files older than this are still read: polls can land long after they ran.
 MAX_FILE_AGE = "10000000d"
@@ -49,14 +50,28 @@ def ensure_history(spark: SparkSession, history_path: str, seed: DataFrame | Non
     if path_exists(spark, history_path):
         return
     initial = seed.select(*HISTORY_COLUMNS) if seed is not None else spark.createDataFrame([], HISTORY)
-    initial.write.parquet(history_path)
+    create_table(initial, history_path)
+
+
+def left_out_path(history_path: str) -> str:
+    """Where the fingerprints stand that the history leaves out on purpose."""
+    return f"{history_path.rstrip('/')}/_left_out"
+
+
+def stored_fingerprints(spark: SparkSession, history_path: str) -> DataFrame:
+    """``hash_row`` of all versions that the history holds or leaves out on purpose."""
+    stored = read_version(spark, history_path, HISTORY).select("hash_row")
+    left_out = left_out_path(history_path)
+    if path_exists(spark, left_out):
+        stored = stored.unionByName(spark.read.schema("hash_row string").parquet(left_out))
+    return stored
 
 
 def unseen_in_batch(
     batch: DataFrame, history_path: str, records: DataFrame, item_states: DataFrame, groups: DataFrame
 ) -> DataFrame:
     """History rows for the batch's hold versions that the history lacks, materialised once."""
-    stored = batch.sparkSession.read.schema(HISTORY).parquet(history_path).select("hash_row")
+    stored = stored_fingerprints(batch.sparkSession, history_path)
     order = ("landed_gmt", "poll_id")
     versions = first_seen_versions(batch, records, item_states, groups, order, ("landed_gmt",), stored)
     return conform_history(versions).checkpoint()
@@ -75,7 +90,7 @@ def fold_into_history(
     """
     spark = batch.sparkSession
     with single_writer(spark, history_path, WRITER_WAIT_SECONDS):
-        unseen_in_batch(batch, history_path, records, item_states, groups).write.mode("append").parquet(history_path)
+        append_rows(unseen_in_batch(batch, history_path, records, item_states, groups), history_path)
 
 
 def start_capture_stream(
@@ -171,7 +186,7 @@ def fold_flows(
         _overwrite_partitions(rebuilt, state_path, "bucket")
         _overwrite_partitions(_partial_flows(rebuilt), partials_path, "bucket")
     replace_table(flow_report(spark, partials_path).coalesce(1), report_path, keep_previous)
-    unseen.write.mode("append").parquet(history_path)
+    append_rows(unseen, history_path)
 
 
 def start_flow_stream(
@@ -196,7 +211,7 @@ def start_flow_stream(
     state_path = f"{report_path.rstrip('/')}.latest"
     partials_path = f"{report_path.rstrip('/')}.partials"
     if not path_exists(spark, state_path):
-        seed_flow_state(spark.read.schema(HISTORY).parquet(history_path), state_path, partials_path)
+        seed_flow_state(read_version(spark, history_path, HISTORY), state_path, partials_path)
 
     written: list[int] = []
 
