@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,9 @@ from shelfflow.plans.reports import (
     last_week_parameters,
     weekly_named_series,
 )
+from shelfflow.session import checkpoint_path
 from shelfflow.sources.exports import write_csv_per_group, write_single_csv
+from shelfflow.sources.tables import Landing
 
 EXPORT_SUFFIX = "-filled_holds.csv"
 
@@ -42,6 +46,33 @@ def export_last_week(
     return write_single_csv(rows, os.path.join(folder, f"{label}{EXPORT_SUFFIX}"))
 
 
+def export_stored_history(
+    spark: SparkSession, data_dir: str, folder: str, run_date: dt.date | str, tz: str = "UTC", history: DataFrame | None = None
+) -> DataFrame:
+    """Write all three scheduled reports from a stored history, and return their rows.
+
+    ``folder`` gets ``flows-by-code.csv``, ``flows-by-name.csv`` and last week's
+    ``<label>-filled_holds.csv``.  Without ``history``, the folder's stored one is used as it is.
+    """
+    history = Landing(spark, data_dir).hold_history if history is None else history
+    week_file = f"{last_week_parameters(run_date)[1]}{EXPORT_SUFFIX}"
+    reports = {
+        "code": (flow_by_code(spark, data_dir, history), "flows-by-code.csv"),
+        "name": (flow_by_name(spark, data_dir, history), "flows-by-name.csv"),
+        "week": (last_week_export(spark, data_dir, run_date, tz, history), week_file),
+    }
+    for rows, name in reports.values():
+        write_single_csv(rows, os.path.join(folder, name))
+    tagged = [rows.select(F.lit(report).alias("report"), *FLOW_COLUMNS) for report, (rows, _) in reports.items()]
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def stored_history_reports(spark: SparkSession, data_dir: str, run_date: str = "2018-08-14") -> DataFrame:
+    """The three reports of the stored history, written as files of a new run."""
+    folder = checkpoint_path(spark, "runs", f"exports-{uuid.uuid4().hex}")
+    return export_stored_history(spark, data_dir, folder, run_date)
+
+
 def weekly_exports_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named flow counts for every ISO week of the history, tagged with the week."""
     return weekly_named_series(spark, data_dir)
