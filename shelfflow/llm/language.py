@@ -16,8 +16,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfflow.llm.storage import in_pieces
+from shelfflow.llm.storage import in_pieces, quoted
 
 BINS = 1 << 13
 UNKNOWN = "und"
@@ -200,3 +201,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(
         identify, "doc_id long, lang_pred string, score double, rejected boolean"
     )
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows whose text is in a language that the model has learned, with all their columns.
+
+    Each row is judged by its own text, whatever ids other rows have.  Null texts and
+    those without letters go.
+    """
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
+            rejected = [bool(model.predict(text)[2]) for text in batch.column("text").to_pylist()]
+            yield batch.select(["row"]).filter(pa.array([not x for x in rejected], pa.bool_()))
+
+    rows = docs.select(F.struct(*quoted(docs.columns)).alias("row"), "text")
+    return rows.mapInArrow(known, T.StructType([rows.schema["row"]])).select("row.*")

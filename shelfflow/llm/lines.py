@@ -14,8 +14,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfflow.llm.storage import in_pieces, saved, utf8
+from shelfflow.llm.storage import in_pieces, quoted, saved, utf8
 
 # A filter has at least 16 bits per line and at most 2^28 bits (32 MB).  Beyond
 # 16 million lines it fills up: more lines are then checked exactly, none fewer.
@@ -177,9 +178,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     text.  Rows that share an id count as documents of their own.
     """
     keys = repeated_lines(docs, min_chars, min_docs).withColumnRenamed("doc_id", "dropping")
-    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    rest = F.struct(*quoted(c for c in docs.columns if c != "text"))
     rows = docs.select(rest.alias("rest"), "text").join(keys, F.col("rest.doc_id") == F.col("dropping"), "left")
-    kinds = f"rest {rows.schema['rest'].dataType.simpleString()}, text string, n_lines long, n_dropped long"
-    document = F.struct(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns])
+    kinds = T.StructType([rows.schema["rest"], rows.schema["text"]]).add("n_lines", "long").add("n_dropped", "long")
+    document = F.struct(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])
     rebuilt = rows.select("rest", "text", "keys").mapInArrow(_without(min_chars), kinds)
     return rebuilt.select(document.alias("document"), "n_lines", "n_dropped")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfflow.llm.storage import saved
+from shelfflow.llm.storage import quoted, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -156,7 +156,7 @@ def mix_documents(
     sizes = saved(keys, "sizes")
     plan = mixture(sizes, cyclic_weights(sizes.select("source").distinct(), weights), share, max_epochs)
     keyed = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.struct(*quoted(docs.columns)).alias("row"),
         "doc_id",
         "source",
         document_order("doc_id", seed).alias("place"),

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfflow.session import checkpoint_path
 
@@ -22,6 +23,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def quoted(names: Iterable[str]) -> list[Column]:
+    """Columns by their exact names, which may hold dots or other signs."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
+
+
 def in_pieces(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``size`` bytes, so that what is made of long texts fits in memory."""
     for batch in batches:

@@ -107,8 +107,10 @@ def argument_errors(arguments, properties, required):
 
 
 def canonical_json(**fields):
-    """One JSON object with sorted keys at every level and no spaces."""
-    return F.to_json(F.to_variant_object(F.struct(*[value.alias(name) for name, value in sorted(fields.items())])))
+    """One JSON object with sorted keys at every level and no spaces; whole numbers have no fraction."""
+    written = F.to_json(F.to_variant_object(F.struct(*[value.alias(name) for name, value in sorted(fields.items())])))
+    # Texts are matched as a whole, so that only numbers outside them change.
+    return F.regexp_replace(written, r'("(?:[^"\\]++|\\.)*+")|(?<=\d)\.0+(?=[,}\]])', "$1")
 
 
 def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -122,7 +124,8 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     A conversation is read in the order of ``place``, ``depth``, ``step``, ``turn``.
     ``status`` is ``ok``, or for calls ``unanswered``, ``invalid`` (see
     ``errors``) or ``cyclic``, and for results ``orphan``.  All rows stay; text
-    messages keep their turn.  No conversation is gathered in one place.
+    messages keep their turn.  No conversation is gathered in one place.  Arguments that
+    are no valid JSON stay in the message as text.
     """
     calls = messages.where(F.col("tool").isNotNull())
     order = call_order(calls.select("conv_id", "call_id", "turn", "after"))
@@ -149,7 +152,7 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.when(
             is_call,
             canonical_json(
-                role=F.col("role"), id=F.col("call_id"), name=F.col("tool"), arguments=F.col("parsed"), content=F.col("text")
+                role=F.col("role"), id=F.col("call_id"), name=F.col("tool"), arguments=F.col("written"), content=F.col("text")
             ),
         )
         .when(is_result, canonical_json(role=F.col("role"), tool_call_id=F.col("call_id"), content=F.col("text")))
@@ -158,6 +161,7 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     tool_use = is_call | is_result
     return (
         linked.withColumn("parsed", parsed)
+        .withColumn("written", F.coalesce("parsed", F.col("arguments").cast("variant")))
         .withColumn("values", values)
         .withColumn("errors", errors)
         .select(

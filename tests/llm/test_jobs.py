@@ -1,5 +1,7 @@
 """Corpus operators on small made-up tables with nulls, repeats, empty and long texts."""
 
+import json
+
 import numpy as np
 import pytest
 
@@ -141,6 +143,39 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert by_turn[5]["status"] == by_turn[6]["status"] == "cyclic"
 
 
+def test_no_text_of_malformed_arguments_is_lost(spark):
+    kinds = "conv_id long, turn long, role string, text string, call_id string, after string, tool string, arguments string"
+    # Made-up calls with broken JSON, a repeated key, several ways to write a number, and a text that looks like one.
+    written = ['{"x": 1', '{"x": 1, "x": 2}', '{"x": 1e2, "y": [100, 2.50]}', '{"x": 100.0, "note": "a \\"q\\" [1.0,2.0]"}', None]
+    rows = [(1, t, "assistant", None, str(t), None, "add", a) for t, a in enumerate(written)]
+    tools = spark.createDataFrame([("add", {"x": "number"}, ["x"])], "tool string, properties map<string,string>, required array<string>")
+    found = {r["turn"]: json.loads(r["message"])["arguments"] for r in tool_calls.format_chats(spark.createDataFrame(rows, kinds), tools).collect()}
+    assert found == {0: written[0], 1: written[1], 2: {"x": 100, "y": [100, 2.5]}, 3: {"note": 'a "q" [1.0,2.0]', "x": 100}, 4: None}
+    assert isinstance(found[2]["x"], int) and isinstance(found[3]["x"], int)
+
+
+def plane_vectors(n):
+    """Vectors along few main directions, half of them near another one."""
+    rng = np.random.default_rng(1)
+    main = np.linalg.qr(rng.standard_normal((32, 8)))[0]
+    some = lambda: rng.standard_normal((n // 2, 8)) @ main.T + 0.1 * rng.standard_normal((n // 2, 32))
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    one, aside = unit(some()), some()
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    cosine = rng.uniform(0.9, 0.93, (n // 2, 1))
+    return np.vstack([one, cosine * one + np.sqrt(1 - cosine**2) * aside])
+
+
+@pytest.mark.parametrize("n,exact,least", [(12_000, False, 0.99), (3_000, True, 1.0)])
+def test_links_between_vectors_along_few_directions(spark, n, exact, least):
+    points = plane_vectors(n)
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = vectors.near_vectors(table, exact=exact).select("vec_id", "n_links").toPandas().set_index("vec_id")["n_links"]
+    links = np.concatenate([(points[k : k + 1000] @ points.T >= 0.9).sum(axis=1) - 1 for k in range(0, n, 1000)])
+    assert (found.sort_index().to_numpy() <= links).all()
+    assert found.sum() >= least * links.sum() > 0
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     assert lines.drop_repeated_lines(empty).count() == 0
