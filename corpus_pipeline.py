@@ -8,20 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfflow.llm import bpe, language, lines, mixing, queries, simhash
-from shelfflow.llm.storage import saved
+from shelfflow.llm.storage import quoted, saved
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language is recognised; those without letters or unlike any language go."""
     model = language.train(docs.where(F.col("lang").isNotNull()).select("text", "lang"))
-    rejected = language.identify_languages(docs, model).where("rejected").select("doc_id")
-    return docs.join(saved(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)
+    return language.in_known_languages(docs, model)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that many of them repeat, and their new lengths."""
     found = lines.drop_repeated_lines(docs, min_chars=20, min_docs=3).select("document.*")
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(quoted(docs.columns))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,9 +31,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     found = saved(simhash.near_groups(docs, queries.SHINGLE_WORDS, queries.NEAR_BITS), "near-groups")
     shared = saved(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
     copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    alone = docs.join(saved(copies.unionByName(shared), "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    alone = docs.join(saved(copies.unionByName(shared), "near-copies"), "doc_id", "left_anti").select(quoted(docs.columns))
 
-    repeated = docs.join(shared, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), "doc_id")
+    repeated = docs.join(shared, "doc_id", "left_semi").select(F.struct(*quoted(docs.columns)).alias("row"), "doc_id")
     first = found.groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first")).select("first.*")
     printed = repeated.withColumn("fingerprint", simhash.fingerprint_column("row.text", queries.SHINGLE_WORDS))
     kept = printed.join(first, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
