@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfflow.functions.expressions import MICROS_PER_HOUR, hours_between, is_ready
@@ -40,21 +40,23 @@ def _hour(c: str) -> F.Column:
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polls whose rows landed after rows of polls that started later.
 
-    A later poll ``q`` overtakes ``p`` only if it started inside ``p``'s landing
-    lag (``started_p < started_q < landed_q < landed_p``).  Each poll is spread
-    over the hour buckets of its lag window and joined to polls starting in
-    those buckets: a range join by bucketing, which pairs a poll only with the
-    polls inside its own lag, never with all polls.
+    A later poll ``q`` overtakes ``p`` if ``started_p < started_q`` and ``landed_q < landed_p``,
+    whatever the clocks say about starts and landings.  None of the polls that landed before
+    ``p`` started after ``latest``, so ``p`` is spread over the hour buckets up to that
+    time and joined to the polls starting in them: a range join by bucketing, which
+    pairs a late poll only with polls near it, and one on time with none.
     """
     snaps = Landing(spark, data_dir).hold_snapshots
     polls = snaps.groupBy("poll_id").agg(
         F.min("polled_gmt").alias("started"), F.min("landed_gmt").alias("landed")
     )
-    windows = polls.select(
+    # One row per poll.
+    before = Window.orderBy(F.unix_micros("landed")).rangeBetween(Window.unboundedPreceding, -1)
+    windows = polls.withColumn("latest", F.max("started").over(before)).where(F.col("latest") > F.col("started")).select(
         F.col("poll_id").alias("_p"),
         F.col("started").alias("_p_started"),
         F.col("landed").alias("_p_landed"),
-        F.explode(F.sequence(_hour("started"), F.greatest(_hour("started"), _hour("landed")))).alias("_bucket"),
+        F.explode(F.sequence(_hour("started"), _hour("latest"))).alias("_bucket"),
     )
     starters = polls.select(
         F.col("poll_id").alias("_q"), F.col("started").alias("_q_started"), F.col("landed").alias("_q_landed"),

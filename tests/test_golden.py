@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfflow.plans import capture, history, jobs, reports
+from shelfflow.plans import capture, history, jobs, polls, reports
 from tests.builders import E0, E1, E2, E3, E4, E5, history_row, hold_row, ts, write_tables
 
 ITEM = (ord("i") << 32) + 1000001
@@ -175,3 +175,11 @@ def test_quarantine_splits_landed_rows(spark, small_dir, scratch):
     stored = spark.read.parquet(os.path.join(scratch, "quarantine"))
     assert {x for r in stored.select("reasons").collect() for x in r.reasons} == reasons
     assert spark.read.parquet(os.path.join(scratch, "clean")).where("status IS NULL").count() == 0
+
+
+def test_late_landings_with_a_slow_clock(spark, scratch):
+    """The second poll seems to land before it started, and still overtakes the first."""
+    rows = [hold_row(1, E1, 11, 100, "x", landed=E1 + 3600), hold_row(2, E1 + 7200, 11, 100, "x", landed=E1 - 3600)]
+    folder = write_tables(spark, os.path.join(scratch, "clocks"), hold_snapshots=rows)
+    found = polls.late_landings(spark, folder).collect()
+    assert [(r["poll_id"], r["lag_hours"], r["overtaken_by"]) for r in found] == [(1, 1.0, 1)]
