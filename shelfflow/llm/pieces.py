@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import lru_cache
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -26,8 +29,8 @@ SPACE = "▁"  # the model's own sign for a space
 # A new line, or spaces with the letters or the other marks after them: no piece reaches over the end of one.
 # The expression library counts ² as a letter, which the models join with marks.
 UNIT = re.compile(r" *[^\W\d_²]+| *(?:[^\w \n]|[\d_²])+|\n| +")
-# Encodings of this many different units are kept in a task's memory, and answers for this many pairs.
-CACHED_UNITS = 700_000
+# Encodings of up to twice this many different units are kept in a task's memory, and answers for this many pairs.
+CACHED_UNITS = 400_000
 CACHED_PAIRS = 200_000
 LONGEST_CACHED = 64
 NEVER = float("-inf")
@@ -39,6 +42,22 @@ def model_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
+class Remembered(dict):
+    """What was found for short units lately: this dictionary, and the one that it was before it was full."""
+
+    before: dict[str, bytes] = {}
+
+    def found(self, unit: str, find: Callable[[], bytes]) -> bytes:
+        """What is known of a unit that this dictionary lacks."""
+        value = self.before.get(unit) or find()
+        if len(unit) < LONGEST_CACHED:
+            if len(self) >= CACHED_UNITS:
+                self.before = dict(self)
+                self.clear()
+            self[unit] = value
+        return value
+
+
 class Packed(dict):
     """Ids of pieces, four bytes each; characters that are no pieces have the ids of their ``bytes``."""
 
@@ -77,6 +96,9 @@ class Pieces:
         for b, i in enumerate(self.bytes):
             self.written[i] = bytes([b])
         self.spaced = {i for name, i in self.ids.items() if name.startswith(" ")}
+        opening = [text[1:] if i in self.spaced else text for i, text in enumerate(self.written)]
+        self.written_twice = pa.array(self.written + opening, pa.large_binary())
+        self.silent = np.array([not text for text in self.written])
         self.packed = Packed({name: np.int32(i).tobytes() for name, i in self.ids.items()})
         self.packed.bytes = self.bytes
         self.compatible = lru_cache(CACHED_PAIRS)(self.merge_to)
@@ -117,7 +139,7 @@ class PieceEncoder:
     def __init__(self, model: bytes) -> None:
         self.pieces = Pieces(model)
         self.matches = self.pieces.finder()
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered()
 
     def split(self, text: str) -> list[str]:
         """The pieces of one unit."""
@@ -155,14 +177,7 @@ class PieceEncoder:
 
     def unit(self, unit: str) -> bytes:
         """The ids of a unit, four bytes each."""
-        found = self.known.get(unit)
-        if found is None:
-            found = b"".join(map(self.pieces.packed.__getitem__, self.split(unit)))
-            if len(unit) < LONGEST_CACHED:
-                if len(self.known) >= CACHED_UNITS:
-                    self.known.clear()  # frequent ones are soon back
-                self.known[unit] = found
-        return found
+        return self.known.found(unit, lambda: b"".join(map(self.pieces.packed.__getitem__, self.split(unit))))
 
     def encode(self, text: str, end: bool = False) -> np.ndarray:
         """The ids of a text, and the end id if asked for."""
@@ -175,16 +190,34 @@ class PieceEncoder:
             found.append(np.int32(self.pieces.end).tobytes())
         return np.frombuffer(b"".join(found), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids, without the space that the model puts first; bytes that are no text give U+FFFD each."""
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of ids, without the space that the model puts first; bytes that are no text give U+FFFD each.
+
+        Control ids have no text, and bytes before and after one make no character together.
+        """
         written = self.pieces.written
-        text = b"".join(map(written.__getitem__, ids))
-        if next((i for i in ids if written[i]), None) in self.pieces.spaced:
-            text = text[1:]
-        try:
-            return text.decode()
-        except UnicodeDecodeError:
-            return re.sub("[\udc80-\udcff]", "�", text.decode(errors="surrogateescape"))
+        runs = [list(run) for has_text, run in groupby(ids, lambda i: bool(written[i])) if has_text]
+        texts = [b"".join(map(written.__getitem__, run)).decode(errors="surrogateescape") for run in runs]
+        if runs and runs[0][0] in self.pieces.spaced:
+            texts[0] = texts[0][1:]
+        return re.sub("[\udc80-\udcff]", "�", "".join(texts))
+
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """``decode`` for many lists at once."""
+        ids = lists.flatten().to_numpy()
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        ends = np.cumsum(sizes)
+        silent = np.append(self.pieces.silent[ids], False)
+        silent[ends - 1] = False  # control ids at the end do no harm
+        if not silent.any():
+            # The written pieces stand in the array twice, the second time without a space in front.
+            places = ids.astype(np.int64)
+            places[(ends - sizes)[sizes > 0]] += len(self.pieces.written)
+            ends = pa.array(np.concatenate([[0], ends]), pa.int64())
+            runs = pa.LargeListArray.from_arrays(ends, self.pieces.written_twice.take(pa.array(places)))
+            with suppress(pa.ArrowInvalid):  # some bytes are no text
+                return pc.binary_join(runs, pa.scalar(b"", pa.large_binary())).cast(pa.large_string()).cast(pa.string())
+        return pa.array([self.decode(x or []) for x in lists.to_pylist()], pa.string())
 
 
 @lru_cache(1)
@@ -217,8 +250,6 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(model)
         for batch in in_pieces(batches):
-            texts = [encoder.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            columns = {"doc_id": batch.column("doc_id"), "ids": batch.column("ids")}
-            yield pa.record_batch(columns | {"text": pa.array(texts, pa.string())})
+            yield batch.append_column("text", encoder.decode_lists(batch.column("ids")))
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfflow.llm.pieces import CACHED_UNITS, LONGEST_CACHED, SPACE, UNIT, Pieces
+from shelfflow.llm.pieces import SPACE, UNIT, Pieces, Remembered
 from shelfflow.llm.storage import in_pieces
 
 
@@ -28,7 +28,7 @@ class PrefixCounter:
     def __init__(self, model: bytes) -> None:
         self.pieces = Pieces(model)
         self.matches = self.pieces.finder()
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered()
 
     def counts(self, text: str) -> list[int]:
         """Tokens of every prefix of a unit, from the empty one on."""
@@ -55,15 +55,11 @@ class PrefixCounter:
 
     def steps(self, unit: str) -> bytes:
         """How the count changes with each character of a unit, one signed byte each."""
-        found = self.known.get(unit)
-        if found is None:
+        def find() -> bytes:
             counts = self.counts(unit)
-            found = array("b", map(sub, counts[1:], counts)).tobytes()
-            if len(unit) < LONGEST_CACHED:
-                if len(self.known) >= CACHED_UNITS:
-                    self.known.clear()  # frequent ones are soon back
-                self.known[unit] = found
-        return found
+            return array("b", map(sub, counts[1:], counts)).tobytes()
+
+        return self.known.found(unit, find)
 
     def prefix_counts(self, text: str) -> np.ndarray:
         """Tokens of the first 0, 1, 2, ... characters of a text, up to the whole."""

@@ -2,6 +2,7 @@
 
 from functools import lru_cache
 
+import pyarrow as pa
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,6 +35,14 @@ def test_any_ids_decode_as_in_the_library(ids):
     assert pieces.shared_encoder(pieces.model_bytes()).decode(ids) == library().decode(ids)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.none() | st.lists(st.integers(0, 31_999) | st.integers(0, 258), max_size=5) | TEXTS.map(lambda t: library().encode(t)), max_size=5))
+def test_lists_of_ids_decode_as_one_by_one(lists):
+    encoder = pieces.shared_encoder(pieces.model_bytes())
+    found = encoder.decode_lists(pa.array(lists, pa.list_(pa.int32()))).to_pylist()
+    assert found == [encoder.decode(ids or []) for ids in lists]
+
+
 def test_very_long_words_equal_the_library():
     encoder = pieces.shared_encoder(pieces.model_bytes())
     for text in ("abcde" * 20_000, "漢字" * 30_000, " " * 50_000, "the" * 30_000 + "𓀀"):
