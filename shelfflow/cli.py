@@ -5,6 +5,8 @@
     python -m shelfflow.cli export-flows --landed /data/landed --history /data/history --out /data/exports/data.csv --by name
     python -m shelfflow.cli reload-locations --feed /data/locations.tsv --lookup /data/locations
     python -m shelfflow.cli stream-capture --landing /data/landing --landed /data/landed --history /data/history
+    python -m shelfflow.cli maintain --landed /data/landed --history /data/history
+    SHELFFLOW_SALT=... python -m shelfflow.cli publish --history /data/history --out /data/published
 
 On a cluster, submit the module with ``spark-submit``; the session comes from
 the cluster's settings.  ``--master`` is only for local runs.
@@ -15,14 +17,16 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import json
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
-from shelfflow.plans import exports, jobs
+from shelfflow.plans import exports, jobs, upkeep
 from shelfflow.schemas import HISTORY
 from shelfflow.session import JOB_CONF
 from shelfflow.sources import locations
+from shelfflow.sources.landing import land_exports
 from shelfflow.sources.tables import Landing
 from shelfflow.sources.versioned import read_version
 from shelfflow.streaming import landing as streams
@@ -76,6 +80,27 @@ def _parser() -> argparse.ArgumentParser:
     q.add_argument("--clean", required=True)
     q.add_argument("--quarantine", required=True)
 
+    land = sub.add_parser("land-exports", help="land the source exports of polls that have not been landed")
+    land.add_argument("--exports", required=True, help="folder with the log of exports and the exported tables")
+    land.add_argument("--polls", required=True)
+
+    m = sub.add_parser("maintain", help="correct stamps that late polls changed, and gather the history's files")
+    m.add_argument("--landed", required=True)
+    m.add_argument("--history", required=True)
+
+    a = sub.add_parser("adopt", help="continue the stored legacy history without storing its content twice")
+    a.add_argument("--landed", required=True)
+    a.add_argument("--history", required=True)
+
+    pb = sub.add_parser("publish", help="write the history with salted hashes for analysts")
+    pb.add_argument("--history", required=True)
+    pb.add_argument("--out", required=True)
+    pb.add_argument("--salt-variable", default="SHELFFLOW_SALT", help="environment variable that holds the salt")
+
+    fg = sub.add_parser("forget-patrons", help="remove personal data of patrons that the source has deleted")
+    fg.add_argument("--polls", required=True)
+    fg.add_argument("--history", required=True)
+
     lk = sub.add_parser("reload-locations", help="replace the location lookup from a tab-separated export")
     lk.add_argument("--feed", required=True)
     lk.add_argument("--lookup", required=True)
@@ -101,7 +126,25 @@ def export(args: argparse.Namespace, spark: SparkSession) -> dict:
     return {"file": write(spark, args.landed, args.out, history)}
 
 
+def upkeep_job(args: argparse.Namespace, spark: SparkSession) -> dict:
+    if args.command == "publish":
+        upkeep.publish_table(read_version(spark, args.history, HISTORY), os.environ[args.salt_variable], args.out)
+        return {"published": args.out}
+    if args.command == "forget-patrons":
+        patrons = upkeep.deleted_patrons(spark, args.polls)
+        return {"to_delete": upkeep.forget_patrons(spark, args.history, patrons)}
+    t = Landing(spark, args.landed)
+    tables = (t.hold_snapshots, t.record_metadata, t.item_states, t.statistic_groups)
+    if args.command == "adopt":
+        return {"appended": upkeep.adopt_history(spark, t.hold_history, *tables, args.history)}
+    return {"corrected": upkeep.maintain_history(spark, args.history, *tables, adopted=t.hold_history).count()}
+
+
 def run(args: argparse.Namespace, spark: SparkSession) -> dict:
+    if args.command in ("maintain", "adopt", "publish", "forget-patrons"):
+        return upkeep_job(args, spark)
+    if args.command == "land-exports":
+        return {"landed": land_exports(spark, args.exports, args.polls)}
     if args.command.startswith("export"):
         return export(args, spark)
     if args.command == "capture" and args.polls:

@@ -30,3 +30,15 @@ def test_exports_from_a_written_history_agree(spark, small_dir, scratch):
     main(["export-flows", "--landed", lookups, "--history", history, "--out", files[1]], spark)
     landed, stored = (sorted(open(f, encoding="utf-8").readlines()) for f in files)
     assert len(landed) > 1 and landed == stored
+
+
+def test_upkeep_of_a_written_history(spark, small_dir, scratch, monkeypatch):
+    history, polls = os.path.join(scratch, "history"), os.path.join(scratch, "polls")
+    assert main(["adopt", "--landed", small_dir, "--history", history], spark)["appended"] > 0
+    assert main(["maintain", "--landed", small_dir, "--history", history], spark) == {"corrected": 0}
+    assert len(main(["land-exports", "--exports", small_dir, "--polls", polls], spark)["landed"]) > 30
+    assert main(["capture", "--polls", polls, "--history", history], spark)["appended"] > 0
+    assert main(["forget-patrons", "--polls", polls, "--history", history], spark) == {"to_delete": []}
+    monkeypatch.setenv("SHELFFLOW_SALT", "made up")
+    published = main(["publish", "--history", history, "--out", os.path.join(scratch, "published")], spark)["published"]
+    assert os.path.isdir(published)
