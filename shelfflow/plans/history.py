@@ -169,7 +169,7 @@ def deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = t.hold_history.select("hold_id").where(F.col("hold_id").isNotNull()).distinct()
     holds = stored.join(last_seen, "hold_id", "full")
     # One row per distinct last-sighting time, and those are poll times: bounded by the poll log.
-    departures = F.broadcast(next_complete_poll(last_seen, t.poll_runs))
+    departures = next_complete_poll(last_seen, t.poll_runs)
     first_complete = (
         t.poll_runs.where(F.col("status") == "complete").select(F.min("started_gmt")).scalar()
     )
