@@ -121,4 +121,6 @@ def flow_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks in which the flow between two locations rose or fell lastingly."""
     fourth = F.make_date("iso_year", F.lit(1), F.lit(4))  # always in the year's first week
     monday = F.date_add(fourth, (F.col("iso_week") - 1) * 7 - F.weekday(fourth))
-    return lasting_changes(weekly_flow_series(spark, data_dir).withColumn("monday", monday))
+    checkpoint_root(spark)
+    # Saved, since it is read for its first and last week as well.
+    return lasting_changes(weekly_flow_series(spark, data_dir).withColumn("monday", monday).checkpoint())

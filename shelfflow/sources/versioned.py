@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfflow.sources.store import _fs, path_exists
+from shelfflow.sources.store import _fs
 
 VERSIONS, ROWS, OWN_FILES = "_versions", "_rows", "."
 # Folders that this process has written; only these may be removed by it.
@@ -112,9 +112,3 @@ def remove_superseded(spark: SparkSession, path: str) -> list[str]:
             if status.isFile():
                 fs.delete(status.getPath(), False)
     return left
-
-
-__all__ = [
-    "append_rows", "create_table", "current_folders", "path_exists", "read_version", "remove_superseded",
-    "replace_rows", "superseded_folders",
-]

@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfflow.operators.capture import capture_landed
 from shelfflow.plans import jobs, reports, upkeep
-from shelfflow.schemas import (
-    HISTORY, HOLD_SNAPSHOTS, ITEM_STATES, RECORD_METADATA, SOURCE_GROUPS, SOURCE_HOLDS, SOURCE_ITEMS, SOURCE_POLLS,
-    SOURCE_RECORDS, STATISTIC_GROUPS,
-)
+from shelfflow.schemas import HISTORY, HOLD_SNAPSHOTS, ITEM_STATES, RECORD_METADATA, STATISTIC_GROUPS
 from shelfflow.sources import versioned
 from shelfflow.sources.landing import land_exports
 from shelfflow.sources.tables import Landing
