@@ -135,6 +135,48 @@ def _with_group(with_items: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def item_histories(item_states: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per item: its states in time order, each with its group's check-in location."""
+    located = item_states.where(F.col("updated_gmt").isNotNull()).join(
+        groups.select(F.col("code").alias("_g_code"), F.col("location_code").alias("s_location_code")),
+        F.col("checkin_statistics_group_code_num") == F.col("_g_code"),
+        "left",
+    )
+    state = F.struct(
+        "updated_gmt",
+        F.col("location_code").alias("item_location_code"),
+        *ITEM_STATE_COLUMNS[1:],
+        "s_location_code",
+    )
+    return located.groupBy(F.col("record_id").alias("_i_id")).agg(F.sort_array(F.collect_set(state)).alias("_states"))
+
+
+def versions_of_holds(ready: DataFrame, records: DataFrame, item_states: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per hold: ``_versions``, its different contents with headers and the item's states meanwhile.
+
+    ``_states`` of a version begins with the item's state when the version was first seen
+    and ends with the state when it was last seen.
+    """
+    contents = [c for c in ready.columns if c not in ("hash_row", "polled_gmt", "landed_gmt")]
+    versions = (
+        ready.groupBy("hash_row")
+        .agg(F.min(F.struct("polled_gmt", *contents)).alias("_v"), F.max("polled_gmt").alias("_last_gmt"))
+        .select("hash_row", "_v.*", "_last_gmt")
+    )
+    held = with_headers(versions, records, ("_last_gmt",))
+    items = item_histories(item_states, groups)
+    same_item = (held["record_id"] == items["_i_id"]) & (held["record_type_code"] == F.lit("i"))
+    at_first = F.filter("_states", lambda s: s["updated_gmt"] <= F.col("_polled_gmt"))
+    later = F.filter(
+        "_states", lambda s: (s["updated_gmt"] > F.col("_polled_gmt")) & (s["updated_gmt"] <= F.col("_last_gmt"))
+    )
+    fields = [c for c in held.columns if c in SNAPSHOT_COLUMNS and c not in ("poll_id", "hold_id", "modified_epoch")]
+    version = F.struct(
+        F.xxhash64("hash_row").alias("_content"), *fields, F.concat(F.slice(at_first, -1, 1), later).alias("_states")
+    )
+    return held.join(items, same_item, "left").groupBy("hold_id").agg(F.collect_list(version).alias("_versions"))
+
+
 def ready_rows(
     snapshots: DataFrame,
     records: DataFrame,
@@ -142,15 +184,35 @@ def ready_rows(
     groups: DataFrame,
     extra_columns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Ready rows of every landed poll, enriched into the captured columns plus ``poll_id``.
+    """Ready rows of every landed poll, enriched into the captured columns: one row per ``(poll_id, hold_id)``.
 
-    Exact repeated landed rows are not removed here; callers that need one row
-    per ``(poll_id, hold_id)`` deduplicate, and the capture collapses them in
-    its per-fingerprint aggregate.  ``extra_columns`` carries further landed
+    A hold looks the same in most polls that see it.  So each of its contents is enriched
+    once, and a sighting moves between machines only once, as its poll and a number for its
+    content.  The result is partitioned by hold.  ``extra_columns`` carries further landed
     columns (such as ``polled_gmt`` or ``landed_gmt``) through to the output.
     """
-    base = ready_base(snapshots, records, extra_columns)
-    return with_item_state(base, item_states, groups).select(*SNAPSHOT_COLUMNS, *extra_columns)
+    ready = fingerprinted(snapshots.where(ready_filter()))
+    seen = [*dict.fromkeys(("poll_id", "polled_gmt", *extra_columns))]
+    # Sightings are small until their contents join them, so a number of parts is given:
+    # by their size alone, adaptive execution would put too many of them into one task.
+    parts = int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Landed rows equal in poll and hold are copies.
+    sightings = (
+        ready.select("id", F.xxhash64("hash_row").alias("_seen_content"), *seen)
+        .repartition(parts, "id")
+        .dropDuplicates(["poll_id", "id"])
+    )
+    holds = versions_of_holds(ready, records, item_states, groups)
+    of_sighting = F.filter("_versions", lambda v: v["_content"] == F.col("_seen_content"))
+    found = sightings.join(holds, sightings["id"] == holds["hold_id"]).select(
+        F.col("id").alias("hold_id"), *seen, F.inline(of_sighting)
+    )
+    state = F.try_element_at(F.filter("_states", lambda s: s["updated_gmt"] <= F.col("polled_gmt")), F.lit(-1))
+    at_poll = found.withColumn("_state", state).withColumn("modified_epoch", epoch_seconds("polled_gmt"))
+    of_item = ("item_location_code", *ITEM_STATE_COLUMNS[1:], "s_location_code")
+    return at_poll.select(
+        *[F.col(f"_state.{c}").alias(c) if c in of_item else F.col(c) for c in SNAPSHOT_COLUMNS], *extra_columns
+    )
 
 
 def first_seen_versions(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfflow.functions.expressions import row_fingerprint
 from shelfflow.operators.capture import (
-    SNAPSHOT_COLUMNS,
     capture_landed,
     conform_history,
     first_seen_versions,
@@ -19,7 +18,7 @@ from shelfflow.sources.tables import Landing
 
 
 def landed_ready_rows(spark: SparkSession, data_dir: str, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Enriched ready rows of every landed poll (copies not yet removed)."""
+    """Enriched ready rows of every landed poll, one per (poll, hold)."""
     t = Landing(spark, data_dir)
     return ready_rows(t.hold_snapshots, t.record_metadata, t.item_states, t.statistic_groups, extra_columns)
 
@@ -40,14 +39,8 @@ def row_fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ready_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ready holds of every landed poll in the 27 captured columns, one row per (poll, hold).
-
-    Landed rows equal in poll and hold are copies, so they are dropped at the
-    scan, where rows are already partitioned by (poll, hold).
-    """
-    t = Landing(spark, data_dir)
-    landed = t.hold_snapshots.where(ready_filter()).dropDuplicates(["poll_id", "id"])
-    return ready_rows(landed, t.record_metadata, t.item_states, t.statistic_groups).select(*SNAPSHOT_COLUMNS)
+    """Ready holds of every landed poll in the 27 captured columns, one row per (poll, hold)."""
+    return landed_ready_rows(spark, data_dir)
 
 
 def capture_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from shelfflow.plans import capture, reports, shelf
+from shelfflow.sources import tables
 
 
 def plan_text(df) -> str:
@@ -29,3 +34,25 @@ def test_iso_week_filter_reaches_the_history_scan(spark, small_dir):
 def test_occupancy_reads_only_needed_columns(spark, small_dir):
     plan = plan_text(shelf.shelf_occupancy_per_poll(spark, small_dir))
     assert "ReadSchema: struct<poll_id:bigint,id:bigint,status:string,pickup_location_code:string>" in plan
+
+
+def moved_columns(df, kind: str = "Exchange") -> list[set[str]]:
+    """The columns that each exchange of the plan moves."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    found = re.findall(rf"^\(\d+\) {kind}\nInput \[\d+\]: \[(.*)\]$", text, re.MULTILINE)
+    assert found
+    return [set(re.findall(r"(\w+)#", columns)) for columns in found]
+
+
+@pytest.fixture()
+def large_tables(spark, monkeypatch):
+    """Plans as for landed tables of many files, too large to be broadcast."""
+    monkeypatch.setattr(tables, "spread", lambda df: df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_ready_snapshot_moves_no_text_with_each_sighting(spark, small_dir, large_tables):
+    assert not [c for c in moved_columns(capture.ready_snapshot(spark, small_dir)) if {"poll_id", "note"} <= c]
