@@ -15,6 +15,7 @@ from shelfflow.functions.expressions import epoch_seconds, row_fingerprint
 from shelfflow.operators.capture import (
     conform_history,
     fingerprinted,
+    first_seen,
     first_seen_versions,
     ready_filter,
     with_headers,
@@ -42,22 +43,16 @@ def in_few_files(history: DataFrame, versions: int) -> DataFrame:
     return history.repartitionByRange(files, "hash_row").sortWithinPartitions("hash_row")
 
 
-def late_first_polls(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """``hash_row``, ``stored_epoch``, ``poll_id`` of stored versions that an earlier poll has as well.
+def late_first_sightings(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The first landed row of each stored version that was stamped with a later poll, and its ``stored_epoch``.
 
-    Sightings are reduced to the first one of each fingerprint, without any other
-    hold column, before they meet the history.
+    Sightings are reduced to the first one of each fingerprint before they meet the history,
+    so what moves between machines grows with the versions, not with the sightings.
     """
-    sightings = fingerprinted(snapshots.where(ready_filter())).select(
-        "hash_row", F.struct(epoch_seconds("polled_gmt").alias("epoch"), "poll_id").alias("seen")
-    )
-    first = sightings.groupBy("hash_row").agg(F.min("seen").alias("first"))
-    return (
-        stored.select("hash_row", F.col("modified_epoch").alias("stored_epoch"))
-        .join(first, "hash_row")
-        .where(F.col("first.epoch") < F.col("stored_epoch"))
-        .select("hash_row", "stored_epoch", "first.poll_id")
-    )
+    ready = fingerprinted(snapshots.where(ready_filter())).drop("landed_gmt")
+    first = first_seen(ready.withColumn("modified_epoch", epoch_seconds("polled_gmt")))
+    stamps = stored.select("hash_row", F.col("modified_epoch").alias("stored_epoch"))
+    return first.join(stamps, "hash_row").where(F.col("modified_epoch") < F.col("stored_epoch")).drop("modified_epoch")
 
 
 def maintain_history(
@@ -79,9 +74,7 @@ def maintain_history(
     with single_writer(spark, history_path):
         stored = read_version(spark, history_path, HISTORY)
         streamed = stored.join(adopted.select("hash_row"), "hash_row", "left_anti")
-        late = late_first_polls(streamed, snapshots).checkpoint()
-        rows = fingerprinted(snapshots.where(ready_filter())).join(late, ["hash_row", "poll_id"])
-        rows = with_headers(rows.dropDuplicates(["hash_row"]), records, ("stored_epoch",))
+        rows = with_headers(late_first_sightings(streamed, snapshots), records, ("stored_epoch",))
         true = with_item_state(rows, item_states, groups).checkpoint()
         kept = stored.select(*HISTORY_COLUMNS).join(true.select("hash_row"), "hash_row", "left_anti")
         replace_rows(in_few_files(kept.unionByName(conform_history(true)), stored.count()), history_path)
