@@ -78,6 +78,14 @@ def row_fingerprint(fields=HOLD_FIELDS) -> Column:
     return F.md5(F.concat_ws("|", *parts))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A long that is equal for rows equal in all ``columns``, to tell copies apart within a small group.
+
+    Each value is hashed with a mark for null, so a null and a value never change places unnoticed.
+    """
+    return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
+
+
 def is_ready(status: Column | str = "status") -> Column:
     """Status is exactly one of the ready-for-pickup letters (null is not ready)."""
     return F.coalesce(_col(status).isin(*READY_STATUSES), F.lit(False))

@@ -5,22 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfflow.functions.expressions import MICROS_PER_HOUR, hours_between, is_ready
+from shelfflow.functions.expressions import MICROS_PER_HOUR, hours_between, is_ready, row_digest
 from shelfflow.schemas import HOLD_SNAPSHOTS
 from shelfflow.sources.tables import Landing
 
 
 def poll_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per logged poll: rows landed, surplus copies, distinct holds and ready holds."""
+    """Per logged poll: rows landed, surplus copies, distinct holds and ready holds.
+
+    Copies are found by a digest within each hold, so no other hold column moves between machines.
+    """
     t = Landing(spark, data_dir)
-    distinct_rows = t.hold_snapshots.groupBy(*HOLD_SNAPSHOTS.fieldNames()).agg(
+    landed = t.hold_snapshots.select(
+        "poll_id", "id", is_ready("status").alias("_ready"), row_digest(HOLD_SNAPSHOTS.fieldNames()).alias("_digest")
+    )
+    distinct_rows = landed.repartition("id").groupBy("poll_id", "id", "_ready", "_digest").agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    per_poll = distinct_rows.groupBy("poll_id").agg(
-        F.sum("_copies").alias("landed_rows"),
-        F.count(F.lit(1)).alias("_distinct_rows"),
-        F.countDistinct("id").alias("distinct_holds"),
-        F.countDistinct(F.when(is_ready("status"), F.col("id"))).alias("ready_holds"),
+    per_hold = distinct_rows.groupBy("poll_id", "id").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"), F.max("_ready").alias("_ready")
+    )
+    per_poll = per_hold.groupBy("poll_id").agg(
+        F.sum("_rows").alias("landed_rows"),
+        F.sum("_distinct").alias("_distinct_rows"),
+        F.count("id").alias("distinct_holds"),
+        F.count(F.when(F.col("_ready"), F.col("id"))).alias("ready_holds"),
     )
     # Both sides have at most one row per logged poll.
     return t.poll_runs.select("poll_id", "status").join(per_poll, "poll_id", "left").select(

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shelfflow.plans import capture, reports, shelf, upkeep
+from shelfflow.plans import capture, polls, reports, shelf, upkeep
 from shelfflow.sources import tables
 
 
@@ -58,6 +58,10 @@ def test_ready_snapshot_moves_no_text_with_each_sighting(spark, small_dir, large
     assert not [c for c in moved_columns(capture.ready_snapshot(spark, small_dir)) if {"poll_id", "note"} <= c]
 
 
+def test_audit_moves_no_text_with_each_landed_row(spark, small_dir, large_tables):
+    assert not [c for c in moved_columns(polls.poll_completeness_audit(spark, small_dir)) if "note" in c]
+
+
 def test_late_first_sightings_move_one_row_per_version(spark, small_dir, large_tables):
     t = tables.Landing(spark, small_dir)
     moved = moved_columns(upkeep.late_first_sightings(t.hold_history, t.hold_snapshots))
