@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfflow.functions.expressions import row_fingerprint
+from shelfflow.functions.expressions import row_digest, row_fingerprint
 from shelfflow.operators.capture import (
     capture_landed,
     conform_history,
@@ -121,45 +121,68 @@ QUARANTINE_REASONS = (
 )
 
 
+def missing_headers(snapshots: DataFrame, records: DataFrame) -> DataFrame:
+    """Per hold, the record and patron ids of its landed rows that have no header; holds without any are left out."""
+    known = records.select("id")
+    held = snapshots.select("id", "record_id", "patron_record_id").distinct()
+    rec, pat = known.select(F.col("id").alias("_rec_id")), known.select(F.col("id").alias("_pat_id"))
+    return (
+        held.join(rec, held["record_id"] == rec["_rec_id"], "left")
+        .join(pat, held["patron_record_id"] == pat["_pat_id"], "left")
+        .where(F.col("_rec_id").isNull() | F.col("_pat_id").isNull())
+        .groupBy(F.col("id").alias("_hold_id"))
+        .agg(
+            F.collect_set(F.when(F.col("_rec_id").isNull(), F.col("record_id"))).alias("_no_record"),
+            F.collect_set(F.when(F.col("_pat_id").isNull(), F.col("patron_record_id"))).alias("_no_patron"),
+        )
+    )
+
+
 def classified_rows(snapshots: DataFrame, poll_runs: DataFrame, records: DataFrame) -> DataFrame:
-    """Distinct landed rows with ``copies`` and the array ``reasons`` that apply to them."""
-    landed_columns = HOLD_SNAPSHOTS.fieldNames()
-    distinct_rows = snapshots.groupBy(*landed_columns).agg(F.count(F.lit(1)).alias("copies"))
-    polls = poll_runs.select(F.col("poll_id").alias("_run_id"), F.col("status").alias("_run_status"))
-    known = records.select(F.col("id").alias("_known_id"))
-    rec = known.withColumnRenamed("_known_id", "_rec_id")
-    pat = known.withColumnRenamed("_known_id", "_pat_id")
-    flagged = (
-        distinct_rows.join(polls, distinct_rows["poll_id"] == polls["_run_id"], "left")
-        .join(rec, distinct_rows["record_id"] == rec["_rec_id"], "left")
-        .join(pat, distinct_rows["patron_record_id"] == pat["_pat_id"], "left")
+    """Distinct rows of ``snapshots`` with ``copies`` and the array ``reasons`` that apply to them.
+
+    The rows move between machines once, to their hold; headers are looked up for each
+    hold's different records, not for each sighting.  Columns that no check reads may be left out.
+    """
+    columns = snapshots.columns
+    distinct_rows = snapshots.repartition("id").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    # One row per logged poll.
+    polls = F.broadcast(poll_runs.select(F.col("poll_id").alias("_run_id"), F.col("status").alias("_run_status")))
+    missing = missing_headers(snapshots, records)
+    flagged = distinct_rows.join(missing, distinct_rows["id"] == missing["_hold_id"], "left").join(
+        polls, distinct_rows["poll_id"] == polls["_run_id"], "left"
     )
+
+    def without_header(number: str, lacking: str) -> F.Column:
+        return F.col(number).isNull() | F.coalesce(F.array_contains(lacking, F.col(number)), F.lit(False))
+
     checks = [
         ("null_status", F.col("status").isNull()),
         ("unknown_poll", F.col("_run_id").isNull()),
         ("failed_poll", F.col("_run_id").isNotNull() & ~F.col("_run_status").eqNullSafe(F.lit("complete"))),
-        ("unknown_record", F.col("_rec_id").isNull()),
-        ("unknown_patron", F.col("_pat_id").isNull()),
+        ("unknown_record", without_header("record_id", "_no_record")),
+        ("unknown_patron", without_header("patron_record_id", "_no_patron")),
         ("placed_after_poll", F.coalesce(F.col("placed_gmt") > F.col("polled_gmt"), F.lit(False))),
     ]
     reasons = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull()
     )
-    return flagged.select(*landed_columns, "copies", reasons.alias("reasons"))
+    return flagged.select(*columns, "copies", reasons.alias("reasons"))
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (poll, hold, reason): how many landed rows fail that check before capture."""
     t = Landing(spark, data_dir)
-    rows = classified_rows(t.hold_snapshots, t.poll_runs, t.record_metadata)
-    per_reason = rows.select(
-        "poll_id", F.col("id").alias("hold_id"), F.explode("reasons").alias("reason"), F.col("copies").alias("n")
-    )
-    repeats = rows.where(F.col("copies") > 1).select(
-        "poll_id", F.col("id").alias("hold_id"), F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("n")
-    )
+    checked = ["poll_id", "id", "record_id", "patron_record_id", "status", "placed_gmt", "polled_gmt"]
+    others = [c for c in HOLD_SNAPSHOTS.fieldNames() if c not in checked]
+    # What no check reads only tells copies from other rows: a digest of it does.
+    landed = t.hold_snapshots.select(*checked, row_digest(others).alias("_others"))
+    rows = classified_rows(landed, t.poll_runs, t.record_metadata)
+    failed = F.transform("reasons", lambda r: F.struct(r.alias("reason"), F.col("copies").alias("n")))
+    repeat = F.array(F.struct(F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("n")))
+    found = F.when(F.col("copies") > 1, F.concat(failed, repeat)).otherwise(failed)
     return (
-        per_reason.unionByName(repeats)
+        rows.select("poll_id", F.col("id").alias("hold_id"), F.inline(found))
         .groupBy("poll_id", "hold_id", "reason")
         .agg(F.sum("n").cast("long").alias("n_rows"))
     )

@@ -62,6 +62,12 @@ def test_audit_moves_no_text_with_each_landed_row(spark, small_dir, large_tables
     assert not [c for c in moved_columns(polls.poll_completeness_audit(spark, small_dir)) if "note" in c]
 
 
+def test_validation_moves_landed_rows_once_and_without_text(spark, small_dir, large_tables):
+    moved = moved_columns(capture.validate_snapshots(spark, small_dir))
+    assert not [c for c in moved if "note" in c]
+    assert len([c for c in moved if {"poll_id", "polled_gmt"} <= c]) == 1
+
+
 def test_late_first_sightings_move_one_row_per_version(spark, small_dir, large_tables):
     t = tables.Landing(spark, small_dir)
     moved = moved_columns(upkeep.late_first_sightings(t.hold_history, t.hold_snapshots))
