@@ -67,14 +67,25 @@ def stored_fingerprints(spark: SparkSession, history_path: str) -> DataFrame:
     return stored
 
 
+def unseen_versions(
+    batch: DataFrame, stored: DataFrame, records: DataFrame, item_states: DataFrame, groups: DataFrame
+) -> DataFrame:
+    """The batch's hold versions that ``stored`` lacks, each from the poll that landed first.
+
+    Every batch reads the history and the headers again.  Both grow, so they are joined where
+    they lie, by merging, and never gathered in the driver to be broadcast.
+    """
+    order = ("landed_gmt", "poll_id")
+    by_merging = (records.hint("merge"), item_states, groups, order, ("landed_gmt",), stored.hint("merge"))
+    return conform_history(first_seen_versions(batch, *by_merging))
+
+
 def unseen_in_batch(
     batch: DataFrame, history_path: str, records: DataFrame, item_states: DataFrame, groups: DataFrame
 ) -> DataFrame:
     """History rows for the batch's hold versions that the history lacks, materialised once."""
     stored = stored_fingerprints(batch.sparkSession, history_path)
-    order = ("landed_gmt", "poll_id")
-    versions = first_seen_versions(batch, records, item_states, groups, order, ("landed_gmt",), stored)
-    return conform_history(versions).checkpoint()
+    return unseen_versions(batch, stored, records, item_states, groups).checkpoint()
 
 
 def fold_into_history(

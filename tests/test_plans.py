@@ -8,6 +8,7 @@ import pytest
 
 from shelfflow.plans import capture, intervals, polls, reports, shelf, upkeep
 from shelfflow.sources import tables
+from shelfflow.streaming.landing import unseen_versions
 
 
 def plan_text(df) -> str:
@@ -77,3 +78,10 @@ def test_late_first_sightings_move_one_row_per_version(spark, small_dir, large_t
     t = tables.Landing(spark, small_dir)
     moved = moved_columns(upkeep.late_first_sightings(t.hold_history, t.hold_snapshots))
     assert not [c for c in moved if "poll_id" in c]
+
+
+def test_stream_batches_broadcast_neither_history_nor_headers(spark, small_dir):
+    t = tables.Landing(spark, small_dir)
+    unseen = unseen_versions(t.hold_snapshots, t.hold_history, t.record_metadata, t.item_states, t.statistic_groups)
+    broadcast = moved_columns(unseen, "BroadcastExchange")
+    assert not [c for c in broadcast if c & {"hash_row", "record_num"}]
