@@ -29,20 +29,30 @@ def hold_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hold with ready sightings: its last ready row and its outcome (1, 0 or null)."""
     t = Landing(spark, data_dir)
     ids = t.record_metadata.select("id")
-    ready = (
-        t.hold_snapshots.where(F.col("status").isin("i", "j", "b"))
-        .join(ids.withColumnRenamed("id", "record_id"), "record_id", "left_semi")
-        .join(ids.withColumnRenamed("id", "patron_record_id"), "patron_record_id", "left_semi")
+    ready = t.hold_snapshots.where(F.col("status").isin("i", "j", "b"))
+    # One row per poll, numbered in time.
+    polls = ready.select("polled_gmt", "poll_id").distinct().withColumn(
+        "turn", F.row_number().over(Window.orderBy("polled_gmt", "poll_id"))
     )
-    last = ready.groupBy(F.col("id").alias("hold_id")).agg(
-        F.max(F.struct("polled_gmt", "poll_id", "patron_record_id", "pickup_location_code", "expires_gmt")).alias("_l"),
-        F.min("polled_gmt").alias("first_ready_gmt"),
+    # A hold looks the same in most polls: its sightings are reduced to its different looks
+    # before they meet the headers, so a record with many holds fills no task.
+    looks = (
+        ready.join(F.broadcast(polls), ["polled_gmt", "poll_id"])
+        .groupBy("id", "record_id", "patron_record_id", "pickup_location_code", "expires_gmt")
+        .agg(F.max("turn").alias("turn"), F.max("polled_gmt").alias("last_gmt"), F.min("polled_gmt").alias("first_gmt"))
+    )
+    kept = looks.join(ids.withColumnRenamed("id", "record_id"), "record_id", "left_semi").join(
+        ids.withColumnRenamed("id", "patron_record_id"), "patron_record_id", "left_semi"
+    )
+    last = kept.groupBy(F.col("id").alias("hold_id")).agg(
+        F.max(F.struct("turn", "last_gmt", "patron_record_id", "pickup_location_code", "expires_gmt")).alias("_l"),
+        F.min("first_gmt").alias("first_ready_gmt"),
     ).select(
         "hold_id",
         "first_ready_gmt",
         F.col("_l.patron_record_id").alias("patron_record_id"),
         F.col("_l.pickup_location_code").alias("pickup_location_code"),
-        F.col("_l.polled_gmt").alias("last_ready_gmt"),
+        F.col("_l.last_gmt").alias("last_ready_gmt"),
         F.col("_l.expires_gmt").alias("expires_gmt"),
     )
     departures = next_complete_poll(last.select(F.col("last_ready_gmt").alias("t")), t.poll_runs)

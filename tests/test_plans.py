@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shelfflow.plans import capture, intervals, polls, reports, shelf, upkeep
+from shelfflow.plans import capture, intervals, polls, reports, risk, shelf, upkeep
 from shelfflow.sources import tables
 from shelfflow.streaming.landing import unseen_versions
 
@@ -80,6 +80,11 @@ def test_late_first_sightings_move_one_row_per_version(spark, small_dir, large_t
     assert not [c for c in moved if "poll_id" in c]
 
 
+def test_no_show_risk_joins_headers_to_holds_not_sightings(spark, small_dir, large_tables):
+    moved = moved_columns(risk.no_show_risk(spark, small_dir))
+    assert not [c for c in moved if {"record_id", "poll_id"} <= c]
+
+
 def test_stream_batches_broadcast_neither_history_nor_headers(spark, small_dir):
     t = tables.Landing(spark, small_dir)
     unseen = unseen_versions(t.hold_snapshots, t.hold_history, t.record_metadata, t.item_states, t.statistic_groups)
