@@ -96,13 +96,16 @@ def with_headers(
     )
 
 
-def with_item_state(rows: DataFrame, item_states: DataFrame, groups: DataFrame) -> DataFrame:
+def with_item_state(
+    rows: DataFrame, item_states: DataFrame, groups: DataFrame, by_merging: bool = False
+) -> DataFrame:
     """Attach the item's state at poll time and its check-in location, for item records only.
 
     The state is the item's row with the latest ``updated_gmt`` not after the
     poll; the check-in location is that state's statistics group's location.
     Only distinct (item, poll time) pairs go through the as-of window, so an
     item with a large share of all holds brings no more than one row per poll.
+    With ``by_merging`` the states found are not broadcast, however few they are.
     """
     items_at_poll = asof_states(
         rows.where(F.col("record_type_code") == "i"),
@@ -112,6 +115,8 @@ def with_item_state(rows: DataFrame, item_states: DataFrame, groups: DataFrame)
         state_time="updated_gmt",
         value_columns=ITEM_STATE_COLUMNS,
     ).withColumnsRenamed({"record_id": "_i_record_id", "_polled_gmt": "_i_polled_gmt"})
+    if by_merging:
+        items_at_poll = items_at_poll.hint("merge")
     with_items = rows.join(
         items_at_poll,
         (rows["record_id"] == items_at_poll["_i_record_id"])
@@ -223,6 +228,7 @@ def first_seen_versions(
     order: tuple[str, ...] = ("modified_epoch", "poll_id"),
     extra_columns: tuple[str, ...] = (),
     stored: DataFrame | None = None,
+    by_merging: bool = False,
 ) -> DataFrame:
     """One enriched row per fingerprint, from the row that sorts first by ``order``.
 
@@ -232,7 +238,13 @@ def first_seen_versions(
     ``stored`` (a frame with ``hash_row``) are dropped right after the choice,
     while rows are still partitioned by fingerprint, so only the stored side
     is shuffled for that anti-join and only unseen versions are enriched.
+
+    With ``by_merging`` stored versions, headers and item states are joined where they
+    lie, and never gathered in the driver to be broadcast.
     """
+    if by_merging:
+        records = records.hint("merge")
+        stored = stored.hint("merge") if stored is not None else None
     # Equal fingerprints have equal record and patron ids, so sightings are reduced
     # to versions before their headers are joined.
     unused = {"landed_gmt"} - {*order, *extra_columns}
@@ -241,7 +253,7 @@ def first_seen_versions(
     if stored is not None:
         chosen = chosen.join(stored.select("hash_row"), "hash_row", "left_anti")
     chosen = with_headers(chosen.drop("modified_epoch"), records, extra_columns)
-    return with_item_state(chosen, item_states, groups).select(*SNAPSHOT_COLUMNS, *extra_columns)
+    return with_item_state(chosen, item_states, groups, by_merging).select(*SNAPSHOT_COLUMNS, *extra_columns)
 
 
 def first_seen(rows: DataFrame, order: tuple[str, ...] = ("modified_epoch", "poll_id")) -> DataFrame:

@@ -72,12 +72,13 @@ def unseen_versions(
 ) -> DataFrame:
     """The batch's hold versions that ``stored`` lacks, each from the poll that landed first.
 
-    Every batch reads the history and the headers again.  Both grow, so they are joined where
-    they lie, by merging, and never gathered in the driver to be broadcast.
+    Every batch reads the history, the headers and the item states again.  All grow, and what
+    is broadcast adds up over the batches, so they are joined by merging.
     """
     order = ("landed_gmt", "poll_id")
-    by_merging = (records.hint("merge"), item_states, groups, order, ("landed_gmt",), stored.hint("merge"))
-    return conform_history(first_seen_versions(batch, *by_merging))
+    return conform_history(
+        first_seen_versions(batch, records, item_states, groups, order, ("landed_gmt",), stored, by_merging=True)
+    )
 
 
 def unseen_in_batch(
@@ -239,9 +240,14 @@ def start_flow_stream(
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+    """Replace only the partitions of ``path`` that ``df`` has rows for.
+
+    The rows of a partition are brought together first.  Otherwise every task writes a file
+    into every partition, and the driver has to list them all at the next read.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)

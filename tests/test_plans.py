@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
 
 from shelfflow.plans import capture, intervals, polls, reports, risk, shelf, upkeep
 from shelfflow.sources import tables
-from shelfflow.streaming.landing import unseen_versions
+from shelfflow.streaming.landing import STATE_BUCKETS, seed_flow_state, unseen_versions
 
 
 def plan_text(df) -> str:
@@ -85,6 +86,33 @@ def test_no_show_risk_joins_headers_to_holds_not_sightings(spark, small_dir, lar
     assert not [c for c in moved if {"record_id", "poll_id"} <= c]
 
 
+def test_stream_batches_broadcast_no_item_states(spark, small_dir):
+    t = tables.Landing(spark, small_dir)
+    unseen = unseen_versions(t.hold_snapshots, t.hold_history, t.record_metadata, t.item_states, t.statistic_groups)
+    unseen.collect()  # adaptive execution chooses joins by what it has seen
+    assert all(c == {"_g_code", "s_location_code"} for c in moved_columns(unseen, "BroadcastExchange"))
+
+
+@pytest.fixture()
+def many_tasks(spark):
+    """Shuffles end in as many tasks as for a large history."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_flow_state_has_one_file_in_each_bucket(spark, scratch, many_tasks):
+    stored = [(h, f"{h:032x}", h, "aaa", "bbb") for h in range(2000)]
+    history = spark.createDataFrame(
+        stored, "hold_id long, hash_row string, modified_epoch long, s_location_code string, pickup_location_code string"
+    )
+    folders = [f"{scratch}/latest", f"{scratch}/partials"]
+    seed_flow_state(history, *folders)
+    for folder in folders:
+        files = [os.path.dirname(f) for f in spark.read.parquet(folder).inputFiles()]
+        assert len(files) == len(set(files)) == STATE_BUCKETS
+
+
 def test_stream_batches_broadcast_neither_history_nor_headers(spark, small_dir):
     t = tables.Landing(spark, small_dir)
     unseen = unseen_versions(t.hold_snapshots, t.hold_history, t.record_metadata, t.item_states, t.statistic_groups)
